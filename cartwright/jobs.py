@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.plans import carts as cart_reports
-from cartwright.plans import catalog, customers, quality, sales
+from cartwright.plans import baskets, catalog, customers, quality, sales, segments
 from cartwright.sources.tables import read_table
 
 
@@ -166,3 +166,49 @@ def orphan_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_delivery_report(*_tables(spark, data_dir, "products", "users", "carts"))
+
+
+# Segments and baskets
+
+def revenue_contribution_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.revenue_contribution_segments(*_tables(spark, data_dir, "carts", "products"))
+
+
+def clv_quartile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.clv_quartile_segments(*_tables(spark, data_dir, "carts", "products"))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.rfm_scores(*_tables(spark, data_dir, "carts", "products"))
+
+
+def city_market_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.city_market_opportunity(*_tables(spark, data_dir, "users", "carts", "products"))
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments_kmeans(*_tables(spark, data_dir, "carts", "products", "users"))
+
+
+def cross_category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.cross_category_pairs(*_tables(spark, data_dir, "carts", "products"))
+
+
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_pair_affinity(*_tables(spark, data_dir, "carts"))
+
+
+def category_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.category_association_rules(*_tables(spark, data_dir, "carts", "products"))
+
+
+def copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.copurchase_components(*_tables(spark, data_dir, "carts"))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.approx_top_products(*_tables(spark, data_dir, "carts"))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cart_reports.approx_daily_distinct_customers(*_tables(spark, data_dir, "carts"))

@@ -113,3 +113,15 @@ def late_arrival_profile(carts: DataFrame, late_hours: float = 24.0) -> DataFram
         F.count_if(F.col("_delay") > late_hours).alias("late_carts"),
         F.max("_delay").alias("max_delay_hours"),
     )
+
+
+def approx_daily_distinct_customers(carts: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Estimated distinct customers per cart day with HyperLogLog++ sketches.
+
+    Each day keeps a sketch of fixed size whatever its number of carts; repeated rows land on
+    the same registers and never raise the estimate.
+    """
+    rows = carts.select("userId", cart_day(F.col("date")).alias("cart_date")).where(
+        F.col("userId").isNotNull() & F.col("cart_date").isNotNull())
+    return rows.groupBy("cart_date").agg(
+        F.approx_count_distinct("userId", relative_error).cast("double").alias("customers_estimate"))
