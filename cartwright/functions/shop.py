@@ -21,8 +21,7 @@ def cart_day(date: Column) -> Column:
 
 def cart_time(date: Column) -> Column:
     """The clock time written in an ISO cart time (its first 19 characters); zone ignored."""
-    text = F.regexp_replace(F.substring(date, 1, 19), "T", " ")
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return F.substring(date, 1, 19).try_cast("timestamp_ntz")
 
 
 def line_count(products: Column) -> Column:

@@ -8,9 +8,17 @@ them below the session's shared folder (``spark.checkpoint.dir``) and return wha
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cartwright.operators import merge
 from cartwright.plans import carts as cart_reports
-from cartwright.plans import baskets, catalog, customers, quality, sales, segments
+from cartwright.plans import baskets, catalog, customers, ingest, quality, sales, segments
+from cartwright.schemas import TABLES, TableDef
+from cartwright.session import LOAD_PLANNING, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
+from cartwright.sources import payloads, publish
+from cartwright.sources import staged as staged_source
+from cartwright.sources.staged import write_csv
 from cartwright.sources.tables import read_table
 
 
@@ -212,3 +220,156 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_reports.approx_daily_distinct_customers(*_tables(spark, data_dir, "carts"))
+
+
+# Ingest, load and verification
+
+def _flat(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return ingest.flatten_dataset(read_table(spark, data_dir, name))
+
+
+def _flatten_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    flat = _flat(spark, data_dir, name)
+    write_csv(flat, join_path(run_folder(spark, "extract"), "raw", name))
+    return flat
+
+
+def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat raw catalog rows, also written as the raw products CSV dataset."""
+    return _flatten_job(spark, data_dir, "products")
+
+
+def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat raw customer rows, also written as the raw users CSV dataset."""
+    return _flatten_job(spark, data_dir, "users")
+
+
+def flatten_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat raw cart rows (lines kept whole), also written as the raw carts CSV dataset."""
+    return _flatten_job(spark, data_dir, "carts")
+
+
+def _cleaned(spark: SparkSession, data_dir: str):
+    flat = {name: _flat(spark, data_dir, name) for name in ingest.DATASETS}
+    return ingest.clean_report(flat)
+
+
+def clean_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning counts per dataset; the cleaned datasets are written as ``<name>_clean``."""
+    cleaned, stats = _cleaned(spark, data_dir)
+    folder = run_folder(spark, "clean")
+    for name, df in cleaned.items():
+        write_csv(df, join_path(folder, f"{name}_clean"))
+    return stats
+
+
+def stage_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned datasets under ``<prefix>cleaned/`` and return the manifest."""
+    cleaned, _ = _cleaned(spark, data_dir)
+    return publish.stage_publish(cleaned, run_folder(spark, "stage") + "/")
+
+
+def scan_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_source.scan_staged_csv(read_table(spark, data_dir, "staged_records"))
+
+
+def _load_job(spark: SparkSession, data_dir: str, table: TableDef) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    staged = read_table(spark, data_dir, "staged_records")
+    with scoped_conf(spark, LOAD_PLANNING):
+        loaded = ingest.staged_load(staged, table, ingest.DEFAULT_LOAD_TIME).checkpoint(eager=True)
+        ingest.publish_table(spark, loaded, table, run_folder(spark, "load"))
+    return ingest.visible(loaded, table)
+
+
+def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_job(spark, data_dir, TABLES["products"])
+
+
+def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_job(spark, data_dir, TABLES["users"])
+
+
+def load_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load_job(spark, data_dir, TABLES["carts"])
+
+
+def _loaded_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The three tables as the typed load accepts them, each materialized once (checkpoint),
+    since every verification reads them several times."""
+    ensure_checkpoint_dir(spark)
+    staged = read_table(spark, data_dir, "staged_records")
+    with scoped_conf(spark, LOAD_PLANNING):
+        return [ingest.accepted_rows(ingest.staged_load(staged, TABLES[name], ingest.DEFAULT_LOAD_TIME),
+                                     TABLES[name]).checkpoint(eager=True) for name in ingest.DATASETS]
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_summary(*_loaded_tables(spark, data_dir))
+
+
+def load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_issues(*_loaded_tables(spark, data_dir))
+
+
+def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.audit_keys(*_loaded_tables(spark, data_dir))
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the loaded tables sorted by their clustering keys; row counts of the rewrites."""
+    folder = run_folder(spark, "clustered")
+    counts = []
+    for name, df in zip(ingest.DATASETS, _loaded_tables(spark, data_dir)):
+        path = join_path(folder, name)
+        publish.clustered_write(df, list(TABLES[name].cluster_by), path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def csv_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat carts exported to CSV and read back with their schema; lines travel as JSON text."""
+    flat = _flat(spark, data_dir, "carts")
+    path = join_path(run_folder(spark, "interchange"), "carts")
+    write_csv(flat, path)
+    schema = T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("userId", T.LongType()),
+        T.StructField("date", T.StringType()), T.StructField("products_json", T.StringType()),
+        T.StructField("__v", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    ])
+    return staged_source.read_csv(spark, path, schema)
+
+
+def cart_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed carts merged batch by batch (by landing month) into the current carts table."""
+    carts = read_table(spark, data_dir, "carts")
+    ensure_checkpoint_dir(spark)
+    month = F.date_trunc("month", F.col("fetched_at"))
+    months = [r[0] for r in carts.select(month.alias("m")).distinct().orderBy("m").collect()]
+    current = None
+    for start in months:
+        batch = carts.where(month == F.lit(start))
+        current = merge.merge_by_id(current, batch).checkpoint(eager=True)
+    return current if current is not None else carts.limit(0)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily refresh into a fresh target prefix; rows per stage and dataset."""
+    landed = {name: read_table(spark, data_dir, name) for name in ingest.DATASETS}
+    return ingest.daily_refresh(spark, landed, run_folder(spark, "refresh") + "/")
+
+
+def ingest_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the raw JSON lines; records per source and quarantined lines are written."""
+    ensure_checkpoint_dir(spark)
+    decoded = payloads.decode_payload_lines(read_table(spark, data_dir, "payload_lines")).checkpoint(eager=True)
+    folder = run_folder(spark, "payloads")
+    for source in payloads.SOURCES:
+        payloads.source_records(decoded, source).write.mode("overwrite").parquet(join_path(folder, "records", source))
+    payloads.quarantined(decoded).write.mode("overwrite").parquet(join_path(folder, "quarantine"))
+    return payloads.payload_status(decoded)
+
+
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.field_drift(read_table(spark, data_dir, "payload_lines"))

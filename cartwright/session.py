@@ -82,3 +82,35 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+class scoped_conf:
+    """Temporarily set SQL settings on a session, restoring the previous values afterwards.
+
+    Use it around eager work (writes, checkpoints) whose plans need a different optimizer
+    setting; lazily returned DataFrames are planned later, outside the scope.
+    """
+
+    def __init__(self, spark: SparkSession, settings: dict[str, str]):
+        self.spark = spark
+        self.settings = settings
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for key, value in self.settings.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self.spark
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
+
+
+# Typed loads are wide projections of many conditional conversions; inferring constraints
+# over them costs more planning time than the load itself and enables no useful rewrite.
+LOAD_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
