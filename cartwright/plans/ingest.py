@@ -182,3 +182,23 @@ def _read_raw(spark: SparkSession, path: str) -> DataFrame:
 def _count_csv(spark: SparkSession, path: str) -> int:
     return int(_read_raw(spark, path).agg(F.count(F.lit(1))).first()[0])
 
+
+
+def refreshed_tables(spark: SparkSession, prefix: str) -> DataFrame:
+    """Row counts of the tables a completed refresh into ``prefix`` loaded."""
+    parts = []
+    for name in DATASETS:
+        done = read_marker(spark, prefix, "load", name)
+        if done is None:
+            raise RuntimeError(f"the refresh into {prefix} has not loaded {name}")
+        parts.append(spark.read.parquet(done["location"]).agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("table_name"), "row_count"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def refreshed_table(spark: SparkSession, prefix: str, name: str) -> DataFrame:
+    """The table ``name`` as the refresh into ``prefix`` loaded it."""
+    done = read_marker(spark, prefix, "load", name)
+    if done is None:
+        raise RuntimeError(f"the refresh into {prefix} has not loaded {name}")
+    return spark.read.parquet(done["location"])

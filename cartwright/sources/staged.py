@@ -114,7 +114,7 @@ READ_DIALECT = {
 def to_csv_ready(df: DataFrame) -> DataFrame:
     """Nested columns (arrays, structs) as JSON text, so every column can go to CSV."""
     return df.select(*[
-        F.to_json(F.col(f"`{f.name}`")).alias(f.name)
+        F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f"`{f.name}`")
         for f in df.schema.fields])
 
