@@ -20,6 +20,9 @@ from cartwright.sources import payloads, publish
 from cartwright.sources import staged as staged_source
 from cartwright.sources.staged import write_csv
 from cartwright.sources.tables import read_table
+from cartwright.streaming import carts as cart_stream
+from cartwright.streaming import payloads as payload_stream
+from cartwright.streaming import runner
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -373,3 +376,48 @@ def ingest_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.field_drift(read_table(spark, data_dir, "payload_lines"))
+
+
+# Streaming
+
+def _cart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runner.landing_stream(spark, data_dir, read_table(spark, data_dir, "carts").schema, "carts.parquet")
+
+
+def stream_cart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_cart_ingest")
+    cart_stream.ingest_carts(_cart_stream(spark, data_dir), out)
+    return cart_stream.read_ingested(spark, out)
+
+
+def stream_dedup_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_dedup_carts")
+    cart_stream.dedup_carts(_cart_stream(spark, data_dir), out)
+    return cart_stream.read_ingested(spark, out)
+
+
+def stream_hourly_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_hourly_cart_counts")
+    cart_stream.hourly_cart_counts(_cart_stream(spark, data_dir), out)
+    return cart_stream.read_hourly(spark, out)
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_quality_monitor")
+    cart_stream.quality_monitor(_cart_stream(spark, data_dir), read_table(spark, data_dir, "users"),
+                                read_table(spark, data_dir, "products"), out)
+    return cart_stream.read_quality(spark, out)
+
+
+def stream_running_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_running_product_units")
+    cart_stream.running_product_units(_cart_stream(spark, data_dir), out)
+    return cart_stream.read_product_units(spark, out)
+
+
+def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_payload_ingest")
+    stream = runner.landing_stream(spark, data_dir, read_table(spark, data_dir, "payload_lines").schema,
+                                   "payload_lines.parquet")
+    payload_stream.ingest_payload_stream(stream, out)
+    return payload_stream.read_status(spark, out)

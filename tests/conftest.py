@@ -59,12 +59,12 @@ def _norm(value):
         return float(f"{float(value):.9g}")
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, date):
         return value
     return value
