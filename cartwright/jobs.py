@@ -345,14 +345,15 @@ def csv_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed carts merged batch by batch (by landing month) into the current carts table."""
+    """Landed carts merged batch by batch (one batch per landing quarter, in landing order) into
+    the current carts table; each merged state is checkpointed in the shared folder."""
     carts = read_table(spark, data_dir, "carts")
     ensure_checkpoint_dir(spark)
-    month = F.date_trunc("month", F.col("fetched_at"))
-    months = [r[0] for r in carts.select(month.alias("m")).distinct().orderBy("m").collect()]
+    quarter = F.date_trunc("quarter", F.col("fetched_at"))
+    quarters = [r[0] for r in carts.select(quarter.alias("q")).distinct().orderBy("q").collect()]
     current = None
-    for start in months:
-        batch = carts.where(month == F.lit(start))
+    for start in quarters:
+        batch = carts.where(quarter == F.lit(start))
         current = merge.merge_by_id(current, batch).checkpoint(eager=True)
     return current if current is not None else carts.limit(0)
 

@@ -22,8 +22,16 @@ def merge_by_id(current: DataFrame | None, batch: DataFrame, id_col: str = "id",
                 order: tuple[str, ...] = ("fetched_at", "__v")) -> DataFrame:
     """The current table after upserting ``batch``: new ids inserted, older versions replaced.
 
-    Merging is idempotent and order-insensitive: merging a batch twice, or the same rows split
-    differently into batches, gives the same table.
+    Only ids present in the batch are re-decided: the rest of the current table passes through
+    an anti join untouched, and the touched ids (current and incoming versions together) keep
+    their latest row. Merging is idempotent and order-insensitive: merging a batch twice, or the
+    same rows split differently into batches, gives the same table.
     """
-    combined = batch if current is None else current.unionByName(batch)
-    return latest_by_id(combined, id_col, order)
+    incoming = latest_by_id(batch, id_col, order)
+    if current is None:
+        return incoming
+    touched = incoming.select(F.col(f"`{id_col}`").alias("_touched"))
+    key = F.col(f"`{id_col}`")
+    untouched = current.join(touched, key == F.col("_touched"), "left_anti")
+    revisited = current.join(touched, key == F.col("_touched"), "left_semi")
+    return untouched.unionByName(latest_by_id(revisited.unionByName(incoming), id_col, order))
