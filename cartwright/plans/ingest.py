@@ -29,7 +29,7 @@ from cartwright.plans import quality
 from cartwright.schemas import HIDDEN_COLUMNS, TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, ensure_checkpoint_dir, join_path, scoped_conf
 from cartwright.sources.publish import table_replace
-from cartwright.sources.staged import bind_staged, read_staged_files, write_csv
+from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_files, write_csv
 
 DATASETS = ("products", "users", "carts")
 
@@ -132,7 +132,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
         clean_path = join_path(prefix, "clean", f"{name}_clean")
 
         def clean(name=name, raw_path=raw_path, clean_path=clean_path):
-            raw = _read_raw(spark, raw_path)
+            raw = read_raw_csv(spark, raw_path)
             write_csv(clean_dataset(raw), clean_path)
             return {"rows": _count_csv(spark, clean_path)}
         counts.append(("clean", name, run("clean", name, clean)["rows"]))
@@ -142,7 +142,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
         staged_path = join_path(prefix, "cleaned", f"{name}_clean")
 
         def stage(clean_path=clean_path, staged_path=staged_path):
-            write_csv(_read_raw(spark, clean_path), staged_path)
+            write_csv(read_raw_csv(spark, clean_path), staged_path)
             return {"rows": _count_csv(spark, staged_path)}
         counts.append(("stage", name, run("stage", name, stage)["rows"]))
 
@@ -170,17 +170,8 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
     return spark.createDataFrame(counts, "stage string, dataset string, rows bigint")
 
 
-def _read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A raw or cleaned dataset written by ``write_csv``, every field as text."""
-    header = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
-    return spark.read.schema(schema).options(
-        header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false").csv(path)
-
-
 def _count_csv(spark: SparkSession, path: str) -> int:
-    return int(_read_raw(spark, path).agg(F.count(F.lit(1))).first()[0])
+    return int(read_raw_csv(spark, path).agg(F.count(F.lit(1))).first()[0])
 
 
 

@@ -127,3 +127,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` back with its declared (flat) schema."""
     return spark.read.schema(schema).options(**READ_DIALECT).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw or cleaned CSV dataset with its header names and every field as text.
+
+    Types are not inferred: inference would turn '3' into 3.0, strip leading zeros and read
+    'NA' as missing, so text stays text until the typed load converts it.
+    """
+    header = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
+    return spark.read.schema(schema).options(
+        header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false",
+        ignoreTrailingWhiteSpace="false").csv(path)

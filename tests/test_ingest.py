@@ -286,3 +286,24 @@ def test_merge_is_batch_independent(spark):
         if r["id"] not in best or rank > best[r["id"]]:
             best[r["id"]] = rank
     assert {(i, f, v) for i, f, v in as_set(whole)} == {(i, f, None if v == -1 else v) for i, (f, v) in best.items()}
+
+
+def test_defaults_fill_columns_left_out_of_a_load(spark):
+    cols = [c for c in TABLES["carts"].names if c != "__v"]
+    df = spark.createDataFrame([("f", 1, "1", "7", "2020-01-01T00:00:00Z", "[]")],
+                               ", ".join(["file string", "record_no long"] + [f"`{c}` string" for c in cols]))
+    row = ingest.load_table(df, TABLES["carts"], LOAD_TIME).collect()[0]
+    assert row.accepted and row["__v"] == 0 and row.created_at == LOAD_TIME
+
+
+def test_json_records_reader(spark, scratch_dir):
+    # Made-up landed payload files: one JSON array per file, as the API returns them.
+    path = f"{scratch_dir}/products.json"
+    with open(path, "w") as handle:
+        handle.write('[{"id": 1, "title": "Bag", "price": 24.99, "rating": {"rate": 3.9, "count": 120}},'
+                     ' {"id": 2, "title": "Tee", "price": 25}]')
+    rows = payloads.read_json_records(spark, path, "products", multi_line=True).collect()
+    assert [(r.id, r.title, r.price, r.rating and r.rating.rate) for r in rows] == [
+        (1, "Bag", 24.99, 3.9), (2, "Tee", 25.0, None)]
+    flat = flatten_records(payloads.read_json_records(spark, path, "products", multi_line=True).drop("_corrupt_record"))
+    assert flat.columns == ["id", "title", "price", "description", "category", "image", "rating_rate", "rating_count"]
