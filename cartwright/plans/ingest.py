@@ -19,7 +19,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cartwright.operators.clean import clean_dataset, cleaning_stats, standardize_columns
