@@ -16,3 +16,11 @@ def test_report_matches_reference_sql(spark, name, scale):
     actual = getattr(jobs, name)(spark, data_dir).collect()
     expected = duckdb_rows(data_dir, report_sql(name))
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payload_stream_matches_reference_sql(spark, scale):
+    data_dir = sf_dir(scale)
+    actual = jobs.stream_payload_ingest(spark, data_dir).collect()
+    expected = duckdb_rows(data_dir, report_sql("ingest_payload_lines"))
+    assert_same_rows(actual, expected)
