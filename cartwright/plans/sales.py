@@ -28,14 +28,18 @@ def product_price_units(products: DataFrame, *by: str) -> DataFrame:
 
 
 def line_revenue_units(rows: DataFrame, products: DataFrame, *keep: str) -> DataFrame:
-    """Lines of ``rows`` with a known product: ``keep`` columns, quantity and revenue units."""
-    lines = cart_lines(rows, *keep)
+    """Revenue units of the lines of ``rows`` with a known product, per ``keep`` columns and product.
+
+    Quantities are summed per (``keep``, productId) before the catalog join, so many lines of a
+    popular product (or of one very active customer) reach the join as one partial row per task;
+    quantity times price distributes over that sum, so the revenue stays exact.
+    """
+    lines = cart_lines(rows, *keep).groupBy(*keep, "productId").agg(F.sum("quantity").alias("quantity"))
     prices = product_price_units(products)
     joined = lines.join(prices, "productId")
     return joined.select(
         *keep, "productId", "quantity",
         (F.col("quantity") * F.col("_price_units")).alias("_revenue_units"),
-        "_product_rows",
     )
 
 
