@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from cartwright.operators.baskets import association_rules, basket_sets, pair_affinity, weighted_pair_counts
 from cartwright.operators.graph import connected_components
 from cartwright.operators.sketches import heavy_hitters
-from cartwright.sources.tables import cart_lines, cart_rows, catalog
+from cartwright.sources.tables import cart_lines, catalog
 
 
 def _cart_items(carts: DataFrame) -> DataFrame:
-    return cart_lines(cart_rows(carts), "id").where(F.col("productId").isNotNull()).select(
-        "id", "productId").distinct()
+    """Distinct (cart id, item) pairs. Repeated deliveries of a row add no new pair, so the
+    landed rows are used as they are, without a separate shuffle to remove repeats."""
+    return cart_lines(carts, "id").where(F.col("productId").isNotNull()).select("id", "productId").distinct()
 
 
 def _cart_categories(carts: DataFrame, products: DataFrame) -> DataFrame:

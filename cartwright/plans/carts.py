@@ -71,8 +71,11 @@ def weekday_hour_activity(carts: DataFrame) -> DataFrame:
 
 
 def monthly_cohort_retention(carts: DataFrame) -> DataFrame:
-    """Active customers in each month after their first-purchase month, as a cohort share."""
-    rows = cart_rows(carts).select(
+    """Active customers in each month after their first-purchase month, as a cohort share.
+
+    Only distinct (customer, month) pairs matter, so repeated rows need no separate removal.
+    """
+    rows = carts.select(
         "userId", F.trunc(cart_day(F.col("date")), "month").alias("_month"),
     ).where(F.col("userId").isNotNull() & F.col("_month").isNotNull())
     active = rows.distinct()
@@ -89,8 +92,11 @@ def monthly_cohort_retention(carts: DataFrame) -> DataFrame:
 
 
 def repeat_customer_rate_monthly(carts: DataFrame) -> DataFrame:
-    """Per month: buying customers and those with two or more distinct carts that month."""
-    rows = cart_rows(carts).select(
+    """Per month: buying customers and those with two or more distinct carts that month.
+
+    Counts distinct cart ids, so repeated rows need no separate removal.
+    """
+    rows = carts.select(
         "userId", "id", F.trunc(cart_day(F.col("date")), "month").alias("month"),
     ).where(F.col("userId").isNotNull() & F.col("month").isNotNull())
     per_customer = rows.groupBy("month", "userId").agg(F.count_distinct("id").alias("_carts"))
