@@ -121,9 +121,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
         raw_path = join_path(prefix, "raw", name)
 
         def extract(name=name, raw_path=raw_path):
-            flat = flatten_dataset(landed[name])
-            write_csv(flat, raw_path)
-            return {"rows": _count_csv(spark, raw_path)}
+            return {"rows": write_csv(flatten_dataset(landed[name]), raw_path)}
         counts.append(("extract", name, run("extract", name, extract)["rows"]))
 
     for name in DATASETS:
@@ -131,9 +129,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
         clean_path = join_path(prefix, "clean", f"{name}_clean")
 
         def clean(name=name, raw_path=raw_path, clean_path=clean_path):
-            raw = read_raw_csv(spark, raw_path)
-            write_csv(clean_dataset(raw), clean_path)
-            return {"rows": _count_csv(spark, clean_path)}
+            return {"rows": write_csv(clean_dataset(read_raw_csv(spark, raw_path)), clean_path)}
         counts.append(("clean", name, run("clean", name, clean)["rows"]))
 
     for name in DATASETS:
@@ -141,8 +137,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
         staged_path = join_path(prefix, "cleaned", f"{name}_clean")
 
         def stage(clean_path=clean_path, staged_path=staged_path):
-            write_csv(read_raw_csv(spark, clean_path), staged_path)
-            return {"rows": _count_csv(spark, staged_path)}
+            return {"rows": write_csv(read_raw_csv(spark, clean_path), staged_path)}
         counts.append(("stage", name, run("stage", name, stage)["rows"]))
 
     tables = {}
@@ -169,10 +164,6 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
     return spark.createDataFrame(counts, "stage string, dataset string, rows bigint")
 
 
-def _count_csv(spark: SparkSession, path: str) -> int:
-    return int(read_raw_csv(spark, path).agg(F.count(F.lit(1))).first()[0])
-
-
 
 def refreshed_tables(spark: SparkSession, prefix: str) -> DataFrame:
     """Row counts of the tables a completed refresh into ``prefix`` loaded."""

@@ -9,7 +9,9 @@ all of it; only the extra null tokens need a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,9 +121,15 @@ def to_csv_ready(df: DataFrame) -> DataFrame:
         for f in df.schema.fields])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV files with a header; nested values as JSON text."""
-    to_csv_ready(df).write.mode("overwrite").options(**WRITE_DIALECT).csv(path)
+def write_csv(df: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with ``df`` as CSV files with a header; nested values as JSON text.
+
+    Returns the number of rows written, counted during the write itself.
+    """
+    counted = Observation(f"rows_{uuid.uuid4().hex}")
+    to_csv_ready(df).observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
+        **WRITE_DIALECT).csv(path)
+    return int(counted.get["rows"])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
