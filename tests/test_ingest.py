@@ -307,3 +307,21 @@ def test_json_records_reader(spark, scratch_dir):
         (1, "Bag", 24.99, 3.9), (2, "Tee", 25.0, None)]
     flat = flatten_records(payloads.read_json_records(spark, path, "products", multi_line=True).drop("_corrupt_record"))
     assert flat.columns == ["id", "title", "price", "description", "category", "image", "rating_rate", "rating_count"]
+
+
+def test_payload_values_of_the_wrong_type_become_null(spark):
+    # Made-up payload lines with mistyped values in text, number and nested fields.
+    lines = spark.createDataFrame([
+        (1, "products", '{"id": 1, "title": 7, "price": 2.5}'),
+        (2, "products", '{"id": 2, "title": "Bag", "price": "2.50"}'),
+        (3, "users", '{"id": 3, "address": {"city": {"name": "Avon"}, "zipcode": "01234"}}'),
+        (4, "carts", '{"id": 4, "userId": 7, "date": "2020-01-01T00:00:00Z", "products": [{"productId": 1, "quantity": 2}]}'),
+        (5, "carts", '{"id": 5} {"id": 6}'),
+    ], "line_id long, source string, body string").withColumn("fetched_at", F.lit(LOAD_TIME))
+    decoded = {r.line_id: r for r in payloads.decode_payload_lines(lines).collect()}
+    assert (decoded[1].status, decoded[1].products_record.title, decoded[1].products_record.price) == ("partial", None, 2.5)
+    assert (decoded[2].status, decoded[2].products_record.price, decoded[2].record_id) == ("partial", None, 2)
+    assert decoded[3].status == "partial" and decoded[3].users_record.address.city is None
+    assert decoded[3].users_record.address.zipcode == "01234"
+    assert decoded[4].status == "parsed" and decoded[4].record_id == 4
+    assert decoded[5].status == "malformed" and decoded[5].record_id is None
