@@ -15,7 +15,7 @@ from cartwright.operators import merge
 from cartwright.plans import carts as cart_reports
 from cartwright.plans import baskets, catalog, customers, ingest, quality, sales, segments
 from cartwright.schemas import TABLES, TableDef
-from cartwright.session import LOAD_PLANNING, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
+from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
 from cartwright.sources import payloads, publish
 from cartwright.sources import staged as staged_source
 from cartwright.sources.staged import write_csv
@@ -280,7 +280,7 @@ def _load_job(spark: SparkSession, data_dir: str, table: TableDef) -> DataFrame:
     ensure_checkpoint_dir(spark)
     staged = read_table(spark, data_dir, "staged_records")
     with scoped_conf(spark, LOAD_PLANNING):
-        loaded = ingest.staged_load(staged, table, ingest.DEFAULT_LOAD_TIME).checkpoint(eager=True)
+        loaded = cut_lineage(ingest.staged_load(staged, table, ingest.DEFAULT_LOAD_TIME))
         ingest.publish_table(spark, loaded, table, run_folder(spark, "load"))
     return ingest.visible(loaded, table)
 
@@ -303,8 +303,8 @@ def _loaded_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     ensure_checkpoint_dir(spark)
     staged = read_table(spark, data_dir, "staged_records")
     with scoped_conf(spark, LOAD_PLANNING):
-        return [ingest.accepted_rows(ingest.staged_load(staged, TABLES[name], ingest.DEFAULT_LOAD_TIME),
-                                     TABLES[name]).checkpoint(eager=True) for name in ingest.DATASETS]
+        return [cut_lineage(ingest.accepted_rows(ingest.staged_load(staged, TABLES[name], ingest.DEFAULT_LOAD_TIME),
+                                                 TABLES[name])) for name in ingest.DATASETS]
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def cart_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     current = None
     for start in quarters:
         batch = carts.where(quarter == F.lit(start))
-        current = merge.merge_by_id(current, batch).checkpoint(eager=True)
+        current = cut_lineage(merge.merge_by_id(current, batch))
     return current if current is not None else carts.limit(0)
 
 
@@ -367,7 +367,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw JSON lines; records per source and quarantined lines are written."""
     ensure_checkpoint_dir(spark)
-    decoded = payloads.decode_payload_lines(read_table(spark, data_dir, "payload_lines")).checkpoint(eager=True)
+    decoded = cut_lineage(payloads.decode_payload_lines(read_table(spark, data_dir, "payload_lines")))
     folder = run_folder(spark, "payloads")
     for source in payloads.SOURCES:
         payloads.source_records(decoded, source).write.mode("overwrite").parquet(join_path(folder, "records", source))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.session import ensure_checkpoint_dir
+from cartwright.session import cut_lineage
 
 
 def _normalized(edges: DataFrame) -> DataFrame:
@@ -49,11 +49,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns of the same type.
     Returns (node, component). Nodes without edges are their own component.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = _normalized(edges).checkpoint(eager=True)
+    current = cut_lineage(_normalized(edges))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = cut_lineage(_small_star(_large_star(current)))
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:

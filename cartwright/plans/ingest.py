@@ -26,7 +26,7 @@ from cartwright.operators.conform import conform_rows
 from cartwright.operators.flatten import flatten_records
 from cartwright.plans import quality
 from cartwright.schemas import HIDDEN_COLUMNS, TABLES, TableDef
-from cartwright.session import LOAD_PLANNING, ensure_checkpoint_dir, join_path, scoped_conf
+from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, scoped_conf
 from cartwright.sources.publish import table_replace
 from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_files, write_csv
 
@@ -148,7 +148,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
         def load(table=table, staged_path=staged_path):
             loaded = load_table(read_staged_files(spark, staged_path, table.names), table, loaded_at)
             with scoped_conf(spark, LOAD_PLANNING):
-                loaded = loaded.checkpoint(eager=True)
+                loaded = cut_lineage(loaded)
             location = publish_table(spark, loaded, table, prefix)
             stats = loaded.agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
             return {"rows": int(stats["a"]), "rejected": int(stats["r"]), "location": location}

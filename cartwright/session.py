@@ -114,3 +114,21 @@ class scoped_conf:
 # Typed loads are wide projections of many conditional conversions; inferring constraints
 # over them costs more planning time than the load itself and enables no useful rewrite.
 LOAD_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def cut_lineage(df):
+    """Materialize ``df`` once into the shared checkpoint folder and return the checkpointed frame.
+
+    The rows are persisted while the checkpoint is written, so the plan runs once instead of
+    once for the count and again for the files; the cache is released afterwards. Later work
+    reads the checkpoint files and never recomputes the original lineage, even after an
+    executor is lost.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
