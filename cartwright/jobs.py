@@ -19,7 +19,7 @@ from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir
 from cartwright.sources import payloads, publish
 from cartwright.sources import staged as staged_source
 from cartwright.sources.staged import write_csv
-from cartwright.sources.tables import read_table
+from cartwright.sources.tables import read_table, spread
 from cartwright.streaming import carts as cart_stream
 from cartwright.streaming import payloads as payload_stream
 from cartwright.streaming import runner
@@ -273,12 +273,12 @@ def stage_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_source.scan_staged_csv(read_table(spark, data_dir, "staged_records"))
+    return staged_source.scan_staged_csv(spread(read_table(spark, data_dir, "staged_records")))
 
 
 def _load_job(spark: SparkSession, data_dir: str, table: TableDef) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    staged = read_table(spark, data_dir, "staged_records")
+    staged = spread(read_table(spark, data_dir, "staged_records"))
     with scoped_conf(spark, LOAD_PLANNING):
         loaded = cut_lineage(ingest.staged_load(staged, table, ingest.DEFAULT_LOAD_TIME))
         ingest.publish_table(spark, loaded, table, run_folder(spark, "load"))
@@ -301,7 +301,7 @@ def _loaded_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The three tables as the typed load accepts them, each materialized once (checkpoint),
     since every verification reads them several times."""
     ensure_checkpoint_dir(spark)
-    staged = read_table(spark, data_dir, "staged_records")
+    staged = spread(read_table(spark, data_dir, "staged_records"))
     with scoped_conf(spark, LOAD_PLANNING):
         return [cut_lineage(ingest.accepted_rows(ingest.staged_load(staged, TABLES[name], ingest.DEFAULT_LOAD_TIME),
                                                  TABLES[name])) for name in ingest.DATASETS]
@@ -367,7 +367,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw JSON lines; records per source and quarantined lines are written."""
     ensure_checkpoint_dir(spark)
-    decoded = cut_lineage(payloads.decode_payload_lines(read_table(spark, data_dir, "payload_lines")))
+    decoded = cut_lineage(payloads.decode_payload_lines(spread(read_table(spark, data_dir, "payload_lines"))))
     folder = run_folder(spark, "payloads")
     for source in payloads.SOURCES:
         payloads.source_records(decoded, source).write.mode("overwrite").parquet(join_path(folder, "records", source))

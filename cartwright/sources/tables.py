@@ -78,3 +78,16 @@ def exists_in(df: DataFrame, key: Column | str, ids: DataFrame, how: str) -> Dat
     """Semi (``how='left_semi'``) or anti (``how='left_anti'``) join of df on key against ids."""
     key_col = F.col(key) if isinstance(key, str) else key
     return df.join(ids, key_col == ids["_known_id"], how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when they arrive in fewer input splits.
+
+    Per-row parsing (JSON bodies, CSV records) is CPU-bound; a landed table written as one
+    unsplittable file would otherwise be decoded by a single task. Inputs that already arrive
+    in enough splits are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
