@@ -325,3 +325,26 @@ def test_payload_values_of_the_wrong_type_become_null(spark):
     assert decoded[3].users_record.address.zipcode == "01234"
     assert decoded[4].status == "parsed" and decoded[4].record_id == 4
     assert decoded[5].status == "malformed" and decoded[5].record_id is None
+
+
+def test_clustered_write_sorts_files_without_overlap(spark, scratch_dir):
+    import glob
+
+    from cartwright.sources.publish import clustered_write
+    carts = spark.read.parquet(f"{sf_dir('sf0.01')}/carts.parquet").select("id", "userId", "date")
+    path = f"{scratch_dir}/clustered"
+    clustered_write(carts, ["userId", "date"], path, files=6)
+    ranges = []
+    total = 0
+    for name in sorted(glob.glob(f"{path}/*.parquet")):
+        table = pq.read_table(name).to_pylist()
+        if not table:
+            continue
+        total += len(table)
+        keys = [((r["userId"] is not None, r["userId"] or 0), (r["date"] is not None, r["date"] or "")) for r in table]
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    assert total == carts.count()
+    ranges.sort()
+    for (_, high), (low, _) in zip(ranges, ranges[1:]):
+        assert high <= low
