@@ -348,3 +348,20 @@ def test_clustered_write_sorts_files_without_overlap(spark, scratch_dir):
     ranges.sort()
     for (_, high), (low, _) in zip(ranges, ranges[1:]):
         assert high <= low
+
+
+def test_stage_publish_attempts_all_then_raises(spark, scratch_dir):
+    from cartwright.sources.publish import stage_publish
+    from cartwright.sources.staged import read_raw_csv
+    good = spark.createDataFrame([(1, "a, \"b\""), (2, None)], "id long, name string")
+    # This dataset fails on purpose when written.
+    bad = good.withColumn("name", F.raise_error(F.lit("publishing stopped")).cast("string"))
+    prefix = f"{scratch_dir}/target/"
+    with pytest.raises(RuntimeError):
+        stage_publish({"bad": bad, "good": good}, prefix)
+    first = sorted(tuple(r) for r in read_raw_csv(spark, f"{prefix}cleaned/good_clean").collect())
+    assert first == [("1", 'a, "b"'), ("2", None)]
+    manifest = stage_publish({"good": good}, prefix)
+    assert [(r.dataset, r.rows, r.status) for r in manifest.collect()] == [("good", 2, "ok")]
+    again = sorted(tuple(r) for r in read_raw_csv(spark, f"{prefix}cleaned/good_clean").collect())
+    assert again == first
