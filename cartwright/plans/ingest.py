@@ -27,7 +27,7 @@ from cartwright.operators.flatten import flatten_records
 from cartwright.plans import quality
 from cartwright.schemas import HIDDEN_COLUMNS, TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, scoped_conf
-from cartwright.sources.publish import table_replace
+from cartwright.sources.publish import point_table, table_replace
 from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_files, write_csv
 
 DATASETS = ("products", "users", "carts")
@@ -153,6 +153,7 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
             stats = loaded.agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
             return {"rows": int(stats["a"]), "rejected": int(stats["r"]), "location": location}
         done = run("load", name, load)
+        point_table(spark, name, done["location"], table.comment, join_path(prefix, "tables"))
         counts.append(("loaded", name, done["rows"]))
         counts.append(("rejected", name, done["rejected"]))
         tables[name] = spark.read.parquet(done["location"])

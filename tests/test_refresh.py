@@ -55,3 +55,4 @@ def test_stopped_refresh_resumes_to_the_uninterrupted_result(spark, full_run):
     assert again == full_counts
     for name in ingest.DATASETS:
         assert _table_rows(spark, prefix, name) == _table_rows(spark, full_prefix, name)
+        assert spark.table(f"shop.{name}").count() == full_counts[("loaded", name)]
