@@ -43,21 +43,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(to_least.unionByName(self_link))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _checksum(edges: DataFrame) -> tuple:
+    """Row count and order-free hashes of a distinct edge list, to tell whether a round changed it."""
+    code = F.xxhash64("src", "dst")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(code), F.sum(code % (1 << 31))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the least node of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns of the same type.
-    Returns (node, component). Nodes without edges are their own component.
+    Returns (node, component). Nodes without edges are their own component. Rounds go on until
+    one leaves the edges unchanged.
     """
     current = cut_lineage(_normalized(edges))
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    seen, found = None, _checksum(current)
+    while found[0] and found != seen:
+        current = cut_lineage(_small_star(_large_star(current)))
+        seen, found = found, _checksum(current)
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(labels, nodes["node"] == labels["src"], "left").select(
         "node", F.least(F.coalesce(F.col("component"), F.col("node")), F.col("node")).alias("component"))
