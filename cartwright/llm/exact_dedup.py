@@ -8,7 +8,7 @@ stretches: equal strings stand side by side, and all but the earliest are remove
 
 Stretches whose anchor occurs nowhere else can't hold a repeat and are not sent. Equal stretches
 are merged before they are sorted, so a passage shared by a large part of the corpus costs no more
-than one that occurs twice.
+than one that occurs twice. Those that then have no other stretch with their anchor are left out.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ from cartwright.llm.hashing import prefix_sums, span_hashes
 from cartwright.llm.suffix_array import IN_MEMORY, sort_suffixes
 from cartwright.llm.tables import NO_ID, stored
 
-ANCHOR = 48
+ANCHOR = 32
+SHARDS = 8  # shards of stretches for each shuffle partition, to keep them small
 RESULT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
           "kept binary")
-STRETCHES = ("shard long, block long, text binary, keys binary, docs binary, places binary, "
-             "counts binary")
+STRETCHES = ("shard long, block long, text binary, keys binary, anchors binary, docs binary, "
+             "places binary, counts binary")
 SEPARATOR, SHIFT = 1, 2  # UTF-8 has no bytes above 0xF4, so shifted bytes still fit
 
 
@@ -134,13 +135,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         places = found["start"] - found["begins"][found["doc"]]
         order = order[np.lexsort((places[order], ids[found["doc"][order]]))]
         order = order[np.unique(found["key"][order], return_index=True)[1]]
-        owner = (found["anchor"][order] >> np.uint64(11)) % np.uint64(shards)
+        owner = (found["anchor"][order] >> np.uint64(11)) % np.uint64(SHARDS * shards)
         rows = []
         for shard in np.unique(owner).tolist():
             part = order[owner == shard]
             text = gather(found["data"], found["start"][part], found["count"][part] + length - 1)
             rows.append((shard, block, compress(text), pack(found["key"][part]),
-                         pack(ids[found["doc"][part]]), pack(places[part]),
+                         pack(found["anchor"][part].astype(np.uint32)), pack(ids[found["doc"][part]]), pack(places[part]),
                          pack(found["count"][part])))
         return rows
 
@@ -150,10 +151,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
                                 for c in ("docs", "places", "counts"))
         source = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
         keys = np.concatenate(keys)
+        anchors = np.concatenate([unpack(a, np.uint32) for a in pdf["anchors"]])
         text = np.concatenate([decompress(t) for t in pdf["text"]])
         order = np.lexsort((places, docs, keys))
         new = np.r_[True, keys[order][1:] != keys[order][:-1]]
         chosen, again = np.sort(order[new]), order[~new]
+        _, which, holders = np.unique(anchors[chosen], return_inverse=True, return_counts=True)
+        chosen = chosen[holders[which] > 1]
         sizes = counts + length - 1
         text = gather(text, (np.cumsum(sizes) - sizes)[chosen], sizes[chosen])
         owner, begin, end = repeated_starts(text, keys[chosen], docs[chosen], places[chosen],
