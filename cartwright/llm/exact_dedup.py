@@ -95,10 +95,12 @@ def repeated_starts(text, keys, docs, places, counts, length, in_memory):
     whole = inside < counts[owner]  # the others run over the end of their stretch
     at, group, owner, inside = at[whole], group[whole], owner[whole], inside[whole]
     rank = np.lexsort((places[owner] + inside, docs[owner], group))
-    late = np.r_[False, group[rank][1:] == group[rank][:-1]]
-    late = np.sort(at[rank[late]])
+    again = np.flatnonzero(group[rank][1:] == group[rank][:-1]) + 1
+    late = np.sort(at[rank[again]])
+    if not len(late):
+        return late, late, late
     gaps = np.flatnonzero(np.diff(late) != 1)
-    first, last = late[np.r_[0, gaps + 1]], late[np.r_[gaps, len(late) - 1]] if len(late) else late
+    first, last = late[np.r_[0, gaps + 1]], late[np.r_[gaps, len(late) - 1]]
     owner = np.searchsorted(begins, first, side="right") - 1
     return owner, first - begins[owner], last + 1 - begins[owner]
 
@@ -141,7 +143,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
             part = order[owner == shard]
             text = gather(found["data"], found["start"][part], found["count"][part] + length - 1)
             rows.append((shard, block, compress(text), pack(found["key"][part]),
-                         pack(found["anchor"][part].astype(np.uint32)), pack(ids[found["doc"][part]]), pack(places[part]),
+                         pack(found["anchor"][part].astype(np.uint32)),
+                         pack(ids[found["doc"][part]]), pack(places[part]),
                          pack(found["count"][part])))
         return rows
 
