@@ -185,10 +185,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         found = stretches(ids, texts, length, anchor)
         data, start = found["data"], found["start"]
         covered = np.zeros(len(data) + 1, np.int32)
-        if known:
-            keys = np.concatenate([unpack(a["keys"], np.uint64) for a in known])
-            begin, end = (np.concatenate([unpack(a[c], np.int64) for a in known])
-                          for c in ("begins", "ends"))
+        if len(start):
+            runs = [[unpack(a["keys"], np.uint64), unpack(a["begins"], np.int64),
+                     unpack(a["ends"], np.int64)] for a in known or []]
+            keys, begin, end = map(np.concatenate, zip(*runs)) if runs else (found["key"][:0], start[:0], start[:0])
             places = start - found["begins"][found["doc"]]
             order = np.lexsort((places, ids[found["doc"]]))
             first = order[first_of(found["key"][order])]

@@ -108,11 +108,12 @@ def judge_quality(documents: DataFrame, rules: dict[str, Column] | None = None,
     word that equal an earlier one), n_repeat_words (words in eight-word windows that the text holds
     at least twice), base_failed (under 20 words, or over 30 % repeated words) and kept. Texts that
     fail the base or break a rule of ``rules`` (default: quality_rules) aren't kept. Null texts have
-    no words. Of the other columns, those named in ``carry`` are kept and the rest is ignored.
+    no words. About ``sample_rows`` rows decide the rules' order. Of the other columns, those named in ``carry`` are kept and the rest is ignored.
     """
     rules = quality_rules() if rules is None else rules
     measured = text_measures(documents, carry)
-    order = rule_order(text_measures(documents.limit(sample_rows)), rules)
+    share = min(1.0, sample_rows / max(documents.count(), 1))
+    order = rule_order(text_measures(documents.sample(share, seed=1)), rules)
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     verdict = F.when(F.col("base_failed"), False)
     for name in order:

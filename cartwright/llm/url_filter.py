@@ -146,7 +146,7 @@ def judge_urls(pages: DataFrame, block: list[str], allow: list[str],
     host, path = host_and_path("url")
     lengths = sorted({len(rule) - rule.index("/") for rule in [*block, *allow]})
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
-    keyed = parsed.withColumn("keys", url_keys(F.col("host"), F.col("path"), lengths))
+    keyed = stored(parsed.withColumn("keys", url_keys(F.col("host"), F.col("path"), lengths)), "url_filter")
     universe = stored(keyed.select(F.explode("keys").alias("key")).distinct(), "url_filter")
     blocked = spark.createDataFrame([(r,) for r in block], "key string")
     if blocked_hosts is not None:
