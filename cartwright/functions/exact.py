@@ -3,7 +3,7 @@
 Prices and ratings arrive as doubles with a few decimal places. Reports round means and ratios
 half away from zero, which must be done on the exact decimal value: a double (or a decimal
 division rounded to 6 places first) can land on the wrong side of a half cent. Values are
-therefore carried as integers of 1/10,000 ("units"), and every rounded ratio is computed with an
+therefore carried as integers of 1/100,000,000 ("units"), and every rounded ratio is computed with an
 exact integer quotient.
 """
 
@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact units per 1.0: four decimal places cover every price and rating the API sends.
-UNITS = 10_000
+# Exact units per 1.0: eight decimal places, beyond any price or rating the API sends.
+UNITS = 100_000_000
 _INT = "decimal(38,0)"
 
 
 def to_units(col: Column) -> Column:
-    """A double as an exact integer count of 1/10,000 (the double's shortest decimal form)."""
-    return (col.cast("decimal(28,4)") * F.lit(UNITS)).cast(_INT)
+    """A double as an exact integer count of units (the double's shortest decimal form)."""
+    return (col.cast("decimal(28,8)") * F.lit(UNITS)).cast(_INT)
 
 
 def half_up_quotient(num: Column, den: Column) -> Column:

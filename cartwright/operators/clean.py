@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def standard_name(name: str) -> str:
     """Strip, lowercase, spaces to '_', then drop every character but letters, digits and '_'."""
-    return re.sub(r"[^0-9A-Za-z_]", "", name.strip().lower().replace(" ", "_"))
+    return re.sub(r"[^\w]", "", name.strip().lower().replace(" ", "_"))
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:

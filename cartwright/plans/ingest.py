@@ -70,12 +70,12 @@ def accepted_rows(loaded: DataFrame, table: TableDef) -> DataFrame:
 def visible(loaded: DataFrame, table: TableDef) -> DataFrame:
     """A load's per-record outcome without the columns never returned (passwords)."""
     hidden = set(HIDDEN_COLUMNS.get(table.name, ()))
-    return loaded.select(*[c for c in loaded.columns if c not in hidden and c != "reasons"])
+    return loaded.select(*[c for c in loaded.columns if c not in hidden and c not in ("reasons", "original")])
 
 
 def publish_table(spark: SparkSession, loaded: DataFrame, table: TableDef, root: str) -> str:
     """Write rejected records with their reasons, then replace the table with accepted rows."""
-    loaded.where(~F.col("accepted")).select("file", "record_no", "reasons").write.mode("overwrite").parquet(
+    loaded.where(~F.col("accepted")).select("file", "record_no", "reasons", "original").write.mode("overwrite").parquet(
         join_path(root, "rejects", table.name))
     return table_replace(spark, accepted_rows(loaded, table), table.name, table.comment, join_path(root, "tables"))
 

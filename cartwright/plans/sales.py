@@ -35,12 +35,17 @@ def line_revenue_units(rows: DataFrame, products: DataFrame, *keep: str) -> Data
     quantity times price distributes over that sum, so the revenue stays exact.
     """
     lines = cart_lines(rows, *keep).groupBy(*keep, "productId").agg(F.sum("quantity").alias("quantity"))
-    prices = product_price_units(products)
-    joined = lines.join(prices, "productId")
+    joined = lines.join(price_groups(products), "productId")
     return joined.select(
-        *keep, "productId", "quantity",
-        (F.col("quantity") * F.col("_price_units")).alias("_revenue_units"),
-    )
+        *keep, (F.col("quantity") * F.col("_price_units") * F.col("_rows")).alias("_revenue_units"))
+
+
+def price_groups(products: DataFrame) -> DataFrame:
+    """Catalog rows per (id, price). Joins on the id alone then shuffle both sides, which lets
+    adaptive execution split a hot product; grouped by id only, this side would be in place."""
+    return catalog(products).groupBy(
+        F.col("id").alias("productId"), to_units(F.col("price")).alias("_price_units"),
+    ).agg(F.count(F.lit(1)).alias("_rows"))
 
 
 def popular_products(carts: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
@@ -74,16 +79,12 @@ def cart_revenue(carts: DataFrame, users: DataFrame, products: DataFrame, k: int
     rows = cart_rows(carts).where(F.col("userId").isNotNull()).withColumn(
         "cart_date", cart_day(F.col("date")))
     lines = cart_lines(rows, "id", "userId", "cart_date")
-    prices = catalog(products).groupBy(
-        F.col("id").alias("productId"), to_units(F.col("price")).alias("_price_units"),
-    ).agg(F.count(F.lit(1)).alias("_rows"))
     line_cents = half_up_quotient(F.col("quantity") * F.col("_price_units"), F.lit(UNITS // 100))
-    per_product = lines.join(prices, "productId").groupBy("id", "userId", "cart_date", "productId").agg(
-        F.sum(F.col("quantity") * F.col("_rows")).alias("_units"),
-        F.sum(line_cents * F.col("_rows")).alias("_cents"),
-    )
+    priced = lines.join(price_groups(products), "productId").select(
+        "id", "userId", "cart_date", "productId", (F.col("quantity") * F.col("_rows")).alias("_units"),
+        (line_cents * F.col("_rows")).alias("_cents"))
     names = customer_name_groups(users)
-    joined = per_product.join(names, per_product["userId"] == names["_uid"])
+    joined = priced.join(names, priced["userId"] == names["_uid"])
     per_cart = joined.groupBy(F.col("id").alias("cart_id"), "customer_name", "cart_date").agg(
         F.count_distinct("productId").alias("unique_products"),
         F.sum(F.col("_units") * F.col("_rows_u")).alias("total_items"),
@@ -138,14 +139,16 @@ def top_products_by_category(carts: DataFrame, products: DataFrame, per_category
 
 
 def unknown_product_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """Cart lines naming items missing from the catalog, per missing item id."""
-    lines = cart_lines(cart_rows(carts), "id")
-    missing = exists_in(lines, "productId", known_ids(products), "left_anti")
-    return missing.groupBy(F.col("productId").alias("product_id")).agg(
+    """Cart lines naming items missing from the catalog, per missing item id.
+
+    Lines are counted per item before the catalog is asked, so a popular item joins as one row.
+    """
+    per_item = cart_lines(cart_rows(carts), "id").groupBy(F.col("productId").alias("product_id")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("id").alias("cart_count"),
         F.sum("quantity").alias("total_quantity"),
     )
+    return exists_in(per_item, "product_id", known_ids(products), "left_anti")
 
 
 def cart_size_value(carts: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ cv AS (
 pc AS (SELECT DISTINCT u.city, cid.userId, cid.id, cv.ru FROM u JOIN cid USING (userId) LEFT JOIN cv USING (userId, id)),
 cust AS (SELECT city, count(DISTINCT userId) AS customers FROM u GROUP BY city),
 b AS (SELECT city, count(DISTINCT userId) AS buyers, count(DISTINCT id) AS carts FROM pc GROUP BY city),
-rv AS (SELECT city, sum(ru) AS ru FROM (SELECT DISTINCT city, id, ru FROM pc) GROUP BY city)
+rv AS (SELECT city, sum(ru) AS ru FROM pc GROUP BY city)
 SELECT cust.city AS address_city, customers, coalesce(buyers, 0) AS buyers, coalesce(carts, 0) AS carts,
        sign(ru) * ((2 * abs(ru) + 100) // 200) / 100.0 AS revenue,
        sign(ru) * ((200 * abs(ru) + customers * 10000) // (2 * customers * 10000)) / 100.0 AS revenue_per_customer

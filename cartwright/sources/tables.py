@@ -70,8 +70,11 @@ def price_lookup(products: DataFrame) -> DataFrame:
 
 
 def known_ids(df: DataFrame, column: str = "id") -> DataFrame:
-    """The distinct non-null values of an id column, for existence checks."""
-    return df.select(F.col(column).alias("_known_id")).where(F.col("_known_id").isNotNull()).distinct()
+    """The non-null values of an id column, for existence checks.
+
+    Repeats stay: they don't matter there, and a join with an aggregated side can't split a hot key.
+    """
+    return df.select(F.col(column).alias("_known_id")).where(F.col("_known_id").isNotNull())
 
 
 def exists_in(df: DataFrame, key: Column | str, ids: DataFrame, how: str) -> DataFrame:
@@ -80,14 +83,9 @@ def exists_in(df: DataFrame, key: Column | str, ids: DataFrame, how: str) -> Dat
     return df.join(ids, key_col == ids["_known_id"], how)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when they arrive in fewer input splits.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows out to ``partitions`` tasks before costly parsing; by default leave them as they are.
 
-    Per-row parsing (JSON bodies, CSV records) is CPU-bound; a landed table written as one
-    unsplittable file would otherwise be decoded by a single task. Inputs that already arrive
-    in enough splits are left as they are.
+    Worth its shuffle only for a landed table that came as one unsplittable file.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df if partitions is None else df.repartition(partitions)
