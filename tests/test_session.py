@@ -27,10 +27,8 @@ def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 100, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 100, numPartitions=slots + 3)
-    assert spread(wide).rdd.getNumPartitions() == slots + 3
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+def test_spread_follows_its_parameter(spark):
+    rows = spark.range(0, 100, numPartitions=1)
+    assert spread(rows).rdd.getNumPartitions() == 1
+    assert spread(rows, 5).rdd.getNumPartitions() == 5
+    assert sorted(r.id for r in spread(rows, 5).collect()) == list(range(100))
