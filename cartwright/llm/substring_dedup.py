@@ -79,7 +79,9 @@ def remove_repeats(documents: DataFrame, words: int = 13, first: int = 7) -> Dat
     shards, lengths = shards_of(blocks), level_lengths(words, first)
     answers = None
     for level, length in enumerate(lengths):
-        def windows(block, payload, known=None, level=level, length=length):
+        last = level == len(lengths) - 1
+
+        def windows(block, payload, known=None, level=level, length=length, last=last):
             ids, texts = open_block(payload)
             hashed, owner = block_words(ids, texts)
             if len(hashed) < length:
@@ -92,10 +94,10 @@ def remove_repeats(documents: DataFrame, words: int = 13, first: int = 7) -> Dat
                 step = length - lengths[level - 1]
                 inside = inside & alive[:len(hashes)] & alive[step:step + len(hashes)]
             keys, least, _ = least_holder(hashes[inside], ids[owner[:len(hashes)]][inside])
-            return key_packets(block, keys, least, shards)
+            # Only the last level asks who holds a window first.
+            return key_packets(block, keys, least if last else np.zeros_like(least), shards)
 
         source = blocks if answers is None else with_answers(blocks, answers)
-        last = level == len(lengths) - 1
         answers = stored(answer_keys(per_block(source, windows, PACKET), earlier=last),
                          "substring_dedup")
 
