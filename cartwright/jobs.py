@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.operators import merge
 from cartwright.plans import carts as cart_reports
 from cartwright.plans import baskets, catalog, customers, ingest, quality, sales, segments
 from cartwright.schemas import TABLES, TableDef
@@ -345,17 +344,11 @@ def csv_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cart_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed carts merged batch by batch (one batch per landing quarter, in landing order) into
-    the current carts table; each merged state is checkpointed in the shared folder."""
-    carts = read_table(spark, data_dir, "carts")
-    ensure_checkpoint_dir(spark)
-    quarter = F.date_trunc("quarter", F.col("fetched_at"))
-    quarters = [r[0] for r in carts.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    current = None
-    for start in quarters:
-        batch = carts.where(quarter == F.lit(start))
-        current = cut_lineage(merge.merge_by_id(current, batch))
-    return current if current is not None else carts.limit(0)
+    """Landed carts upserted by id into table ``shop.current_carts``, which starts empty."""
+    carts, root = read_table(spark, data_dir, "carts"), run_folder(spark, "merge")
+    comment = "Latest landed version of every cart"
+    publish.table_replace(spark, carts.limit(0), "current_carts", comment, root)
+    return publish.upsert_table(spark, carts, "current_carts", comment, root)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ def publish_table(spark: SparkSession, loaded: DataFrame, table: TableDef, root:
     """Write rejected records with their reasons, then replace the table with accepted rows."""
     loaded.where(~F.col("accepted")).select("file", "record_no", "reasons", "original").write.mode("overwrite").parquet(
         join_path(root, "rejects", table.name))
-    return table_replace(spark, accepted_rows(loaded, table), table.name, table.comment, join_path(root, "tables"))
+    return table_replace(spark, accepted_rows(loaded, table), table.name, table.comment, join_path(root, "tables"),
+                         cluster_by=tuple(table.cluster_by))
 
 
 # Resumable refresh.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwright.functions import (
     UNITS, cart_day, half_up_quotient, line_count, round_ratio, round_units, size_bucket, to_units,
 )
+from cartwright.session import cut_lineage
 from cartwright.sources.tables import cart_lines, cart_rows, catalog, customers, exists_in, known_ids
 
 
@@ -48,6 +49,19 @@ def price_groups(products: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("_rows"))
 
 
+def sales_per(rows: DataFrame, products: DataFrame, key: str) -> DataFrame:
+    """Carts, units and revenue units of ``rows`` per ``key``, in one pass over the carts.
+
+    ``key`` has few values (days, size buckets), so few rows per item are left for the catalog join.
+    """
+    lines = rows.select(key, F.posexplode_outer("products").alias("_at", "_line"))
+    per_item = lines.groupBy(key, F.col("_line.productId").alias("productId")).agg(
+        F.count_if(F.coalesce("_at", F.lit(0)) == 0).alias("_carts"), F.sum("_line.quantity").alias("_sold"))
+    return per_item.join(product_price_units(products), "productId", "left").groupBy(key).agg(
+        F.sum("_carts").alias("_carts"), F.coalesce(F.sum("_sold"), F.lit(0)).alias("_sold"),
+        F.coalesce(F.sum(F.col("_sold") * F.col("_price_units")), F.lit(0)).alias("_revenue_units"))
+
+
 def popular_products(carts: DataFrame, products: DataFrame, k: int = 15) -> DataFrame:
     """The k catalog items found in the most carts, with units and distinct customers.
 
@@ -154,19 +168,10 @@ def unknown_product_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
 def cart_size_value(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Mean cart value and mean units per line-count bucket."""
     rows = cart_rows(carts).withColumn("cart_size", size_bucket(line_count(F.col("products"))))
-    units = F.aggregate("products", F.lit(0).cast("bigint"),
-                        lambda acc, line: acc + F.coalesce(line["quantity"], F.lit(0).cast("bigint")))
-    per_bucket = rows.groupBy("cart_size").agg(
-        F.count(F.lit(1)).alias("cart_count"),
-        F.sum(F.coalesce(units, F.lit(0).cast("bigint"))).alias("_units"),
-    )
-    revenue = line_revenue_units(rows, products, "cart_size").groupBy("cart_size").agg(
-        F.sum("_revenue_units").alias("_revenue_units"))
-    joined = per_bucket.join(revenue, "cart_size", "left")
-    return joined.select(
-        "cart_size", "cart_count",
-        round_units(F.coalesce(F.col("_revenue_units"), F.lit(0)), F.col("cart_count")).alias("avg_cart_value"),
-        round_ratio(F.col("_units"), F.col("cart_count")).alias("avg_units"),
+    return sales_per(rows, products, "cart_size").select(
+        "cart_size", F.col("_carts").alias("cart_count"),
+        round_units(F.col("_revenue_units"), F.col("_carts")).alias("avg_cart_value"),
+        round_ratio(F.col("_sold"), F.col("_carts")).alias("avg_units"),
     )
 
 
@@ -178,11 +183,8 @@ def rolling_7day_revenue(carts: DataFrame, products: DataFrame, days: int = 7) -
     """
     rows = cart_rows(carts).withColumn("cart_date", cart_day(F.col("date"))).where(
         F.col("cart_date").isNotNull())
-    dated = rows.groupBy("cart_date").agg(F.count(F.lit(1)).alias("_carts"))
-    revenue = line_revenue_units(rows, products, "cart_date").groupBy("cart_date").agg(
-        F.sum("_revenue_units").alias("_units"))
-    daily = dated.join(revenue, "cart_date", "left").select(
-        "cart_date", F.coalesce(F.col("_units"), F.lit(0).cast("decimal(38,0)")).alias("_units"))
+    daily = cut_lineage(sales_per(rows, products, "cart_date").select(
+        "cart_date", F.col("_revenue_units").cast("decimal(38,0)").alias("_units")))
     spread = daily.select(
         "cart_date", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset"),
         F.col("_units").alias("_window_units"),

@@ -92,19 +92,22 @@ def read_staged_files(spark: SparkSession, path: str, columns: list[str]) -> Dat
         *[null_tokens(F.col(c)).alias(c) for c in columns])
 
 
-# Writing CSV for interchange: every value quoted, spaces kept, nulls empty and unquoted.
+# Writing CSV for interchange: values quoted where needed, spaces kept. A null is nothing between two
+# commas and empty text is a pair of quotes; readers tell them apart if no text means null.
 WRITE_DIALECT = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+NO_TEXT_IS_NULL = "\0null\0"
+
 READ_DIALECT = {
     "header": "true",
     "escape": '"',
+    "nullValue": NO_TEXT_IS_NULL,
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -147,4 +150,4 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
     return spark.read.schema(schema).options(
         header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false").csv(path)
+        ignoreTrailingWhiteSpace="false", nullValue=NO_TEXT_IS_NULL).csv(path)

@@ -163,9 +163,26 @@ def test_global_position_is_partition_independent(spark, parts):
     # Odd rows on purpose: repeated values and nulls in the summed column.
     data = [(i, (i * 37) % 11 if i % 5 else None) for i in range(200)]
     df = spark.createDataFrame(data, "k long, v long").repartition(parts)
-    out = with_global_position(df, [F.asc("k")], running_sum_of="v", partitions=parts).orderBy("k").collect()
+    out = with_global_position(df, [F.asc("k")], sum_of="v", partitions=parts).orderBy("k").collect()
+    total = sum(v or 0 for _, v in data)
     running = 0
     for position, row in enumerate(out, start=1):
         running += row.v or 0
         assert row.position == position
         assert int(row.running_sum) == running
+        assert (row.rows, int(row.total)) == (200, total)
+
+
+def test_city_market_counts_a_shared_cart_id_per_customer(spark):
+    from cartwright.plans.segments import city_market_opportunity
+
+    # Made up: two customers of one city whose carts carry the same id and the same value.
+    users = spark.sql("""SELECT id, null email, null username, named_struct('city', 'Ullo', 'zipcode', '1') address,
+        named_struct('firstname', 'A', 'lastname', 'B') name FROM VALUES (1L), (2L) AS t(id)""")
+    carts = spark.sql("""SELECT 9L id, user userId, '2020-01-01T00:00:00.000Z' date,
+        array(named_struct('productId', 5L, 'quantity', 2L)) products, 0L __v,
+        timestamp_ntz'2020-01-02' fetched_at FROM VALUES (1L), (2L) AS t(user)""")
+    products = spark.sql("""SELECT 5L id, 'x' title, 1.5D price, '' description, 'c' category, '' image,
+        named_struct('rate', 1D, 'count', 1L) rating""")
+    row = city_market_opportunity(users, carts, products).first()
+    assert (row.customers, row.buyers, row.revenue, row.revenue_per_customer) == (2, 2, 6.0, 3.0)

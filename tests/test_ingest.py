@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -271,6 +272,43 @@ def test_csv_interchange_round_trip(spark):
     assert got == Counter(key(r) for r in rows)
 
 
+def test_written_csv_keeps_every_text(spark, scratch_dir):
+    from cartwright.sources.staged import read_csv, read_raw_csv, write_csv
+
+    # Made-up texts that CSV could confuse.
+    texts = [None, "", " ", " a ", "null", "NULL", "\\N", '"', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", "é"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)] + [(None, None, None)],
+                               "id long, a string, b string")
+    path = f"{scratch_dir}/texts"
+    assert write_csv(df, path) == len(texts) + 1
+    want = Counter(map(tuple, df.collect()))
+    assert Counter(map(tuple, read_csv(spark, path, df.schema).collect())) == want
+    raw = Counter((None if r.id is None else int(r.id), r.a, r.b) for r in read_raw_csv(spark, path).collect())
+    assert raw == want
+
+
+def test_loaded_tables_are_sorted_by_their_keys(spark, scratch_dir):
+    from cartwright.sources.publish import table_replace
+
+    df = spark.range(1000).selectExpr("(id * 37) % 1000 AS id", "id AS v")
+    location = table_replace(spark, df, "sorted_rows", "rows", scratch_dir, "sorting", cluster_by=("id",))
+    ids = [pq.read_table(f.path).column("id").to_pylist() for f in os.scandir(location) if f.name.endswith(".parquet")]
+    assert all(part == sorted(part) for part in ids)
+    assert sorted(i for part in ids for i in part) == list(range(1000)) == sorted(
+        r.id for r in spark.table("sorting.sorted_rows").collect())
+
+
+def test_upsert_twice_changes_nothing(spark, scratch_dir):
+    from cartwright.sources.publish import upsert_table
+
+    old = spark.sql("SELECT id, 0L __v, timestamp_ntz'2020-01-01' fetched_at FROM range(3)")
+    new = spark.sql("SELECT id, 1L __v, timestamp_ntz'2020-01-02' fetched_at FROM range(2, 5)")
+    results = [sorted(map(tuple, upsert_table(spark, batch, "current", "rows", scratch_dir, "upserts").collect()))
+               for batch in (old, new, new, old)]
+    assert [(i, v) for i, v, _ in results[1]] == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 1)]
+    assert results[1] == results[2] == results[3]
+
+
 def test_merge_is_batch_independent(spark):
     carts = spark.read.parquet(f"{sf_dir('odd')}/carts.parquet")
     whole = merge_by_id(None, carts)
