@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwright.plans import carts as cart_reports
-from cartwright.plans import baskets, catalog, customers, ingest, quality, sales, segments
+from cartwright.plans import (
+    accounts, baskets, catalog, customers, ingest, model, prices, quality, sales, segments, trends,
+)
 from cartwright.schemas import TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
 from cartwright.sources import payloads, publish
@@ -156,6 +158,30 @@ def rolling_7day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.rolling_7day_revenue(*_tables(spark, data_dir, "carts", "products"))
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_price_index(*_tables(spark, data_dir, "carts", "products"))
+
+
+def category_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_seasonality(*_tables(spark, data_dir, "carts", "products"))
+
+
+def customer_first_cart_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_first_cart_value(*_tables(spark, data_dir, "carts", "products"))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history, written as table ``shop.product_price_history``."""
+    history = prices.product_price_history(*_tables(spark, data_dir, "payload_lines"))
+    return spark.read.parquet(publish.table_replace(
+        spark, history, "product_price_history", "Prices of catalog items over time",
+        run_folder(spark, "prices"), cluster_by=("product_id", "valid_from")))
+
+
+def revenue_at_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.revenue_at_sale_prices(read_table(spark, data_dir, "carts"), product_price_history(spark, data_dir))
+
+
 # Quality
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +204,10 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_delivery_report(*_tables(spark, data_dir, "products", "users", "carts"))
 
 
+def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.duplicate_customer_accounts(*_tables(spark, data_dir, "users"))
+
+
 # Segments and baskets
 
 def revenue_contribution_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,6 +301,11 @@ def stage_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.stage_publish(cleaned, run_folder(spark, "stage") + "/")
 
 
+def clean_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and publish every staged CSV file, whatever its name and columns."""
+    return ingest.clean_csv_folder(read_table(spark, data_dir, "staged_records"), run_folder(spark, "folder") + "/")
+
+
 def scan_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_source.scan_staged_csv(read_table(spark, data_dir, "staged_records"))
 
@@ -357,6 +392,29 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.daily_refresh(spark, landed, run_folder(spark, "refresh") + "/")
 
 
+def build_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star model's tables; returns the sales."""
+    return model.build_sales_model(spark, *_tables(spark, data_dir, "carts", "products", "users"),
+                                   run_folder(spark, "model"))
+
+
+REPORTS = (
+    category_performance, most_expensive_products, best_rated_products, price_distribution, users_by_city,
+    zip_prefix_counts, cart_size_distribution, popular_products, customer_behavior, cart_revenue,
+    customer_lifetime_value, daily_activity, monthly_trends, executive_summary, data_quality_report,
+)
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace one table of database ``reports`` for each business report; rows per table."""
+    root, counts = run_folder(spark, "reports"), []
+    for report in REPORTS:
+        name = report.__name__
+        location = publish.table_replace(spark, report(spark, data_dir), name, f"Business report {name}", root, "reports")
+        counts.append((name, spark.read.parquet(location).count()))
+    return spark.createDataFrame(counts, "report string, row_count long")
+
+
 def ingest_payload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw JSON lines; records per source and quarantined lines are written."""
     ensure_checkpoint_dir(spark)

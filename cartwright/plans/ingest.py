@@ -15,6 +15,8 @@ new files only after those are complete.
 
 from __future__ import annotations
 
+import csv
+import io
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from cartwright.plans import quality
 from cartwright.schemas import HIDDEN_COLUMNS, TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, scoped_conf
 from cartwright.sources.publish import point_table, table_replace
-from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_files, write_csv
+from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_files, split_records, write_csv
 
 DATASETS = ("products", "users", "carts")
 
@@ -81,6 +83,28 @@ def publish_table(spark: SparkSession, loaded: DataFrame, table: TableDef, root:
                          cluster_by=tuple(table.cluster_by))
 
 
+def clean_csv_folder(staged: DataFrame, prefix: str) -> DataFrame:
+    """Clean every staged file on its own and publish it under ``<prefix>cleaned/``; counts per file.
+
+    Files and their columns are taken from the data: record 0 holds a file's column names. Names that
+    become empty or equal by cleaning are an error, raised before anything is written.
+    """
+    headers = staged.where("record_no = 0").select("file", F.col("record").cast("string")).orderBy("file")
+    raw = {}
+    for name, header in map(tuple, headers.toLocalIterator()):
+        columns = next(csv.reader(io.StringIO(header, newline=""), skipinitialspace=True))
+        records = split_records(staged.where(F.col("file") == name), len(columns))
+        raw[name] = records.select(*[F.col("fields")[i] for i in range(len(columns))]).toDF(*columns)
+        standardize_columns(raw[name])
+    counts = staged.sparkSession.createDataFrame(
+        [], "file string, rows_in long, repeats_removed long, empty_removed long, rows_out long, column_names string")
+    for name, df in raw.items():
+        named = cut_lineage(standardize_columns(df))
+        write_csv(clean_dataset(named), f"{prefix}cleaned/{name}")
+        counts = counts.union(cleaning_stats(name, named, named.columns))
+    return counts
+
+
 # Resumable refresh.
 
 def _marker_path(prefix: str, stage: str, dataset: str) -> str:
