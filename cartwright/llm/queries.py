@@ -18,17 +18,17 @@ from cartwright.llm.secrets import secret_spans
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.substring_dedup import remove_repeats
 from cartwright.llm.tables import corpus_table
-from cartwright.llm.url_filter import hosts_with_labels, judge_urls
+from cartwright.llm.unwanted_hosts import unwanted_hosts
+from cartwright.llm.url_filter import judge_urls
 
 BLOCK_RULES = ["net/", "example.com/de/"]
 ALLOW_RULES = ["example.net/en/", "org/fr/"]
-BLOCKED_LABELS = ["spam-farm", "cheap-pills", "adult-x"]
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by URL rules and a list of blocked hosts."""
+    """Allow or block every page by URL rules and the list of unwanted hosts."""
     pages = corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, BLOCK_RULES, ALLOW_RULES, hosts_with_labels(pages, BLOCKED_LABELS))
+    return judge_urls(pages, BLOCK_RULES, ALLOW_RULES, unwanted_hosts(pages))
 
 
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,10 +174,3 @@ def judge_urls(pages: DataFrame, block: list[str], allow: list[str],
 
     return keyed.select("page_id", "host", "path", judge("keys").alias("found")).select(
         "page_id", "host", "path", "found.rule", "found.verdict")
-
-
-def hosts_with_labels(pages: DataFrame, labels: list[str]) -> DataFrame:
-    """Distinct hosts of the pages that have one of ``labels`` between their dots."""
-    host, _ = host_and_path("url")
-    return pages.select(host.alias("host")).where(
-        F.arrays_overlap(F.split("host", r"\."), F.array(*map(F.lit, labels)))).distinct()

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from cartwright.llm.revisits import canonical_url, resolve_revisits
+from cartwright.llm.unwanted_hosts import unwanted_hosts
 from cartwright.llm.url_filter import build_cascade, judge_urls
 
 
@@ -39,6 +40,20 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), ["net/"], []).count() == 0
 
 
+def test_unwanted_hosts_are_found_by_their_words(spark):
+    # Made-up hosts.
+    unwanted = ["www.spam-farm.example.com", "cheap-pills.example.org", "adult-x.example", "m.casino-win.example.com",
+                "free-bets.example.net", "ads-track.example.com", "bigcasino7.example", "quick-loans.example.org"]
+    good = ["adult-education.example.org", "free-software.example", "farm-shop.example.com", "blog.example.net",
+            "specialist.example", "credit.free.example", "link.example.com"]
+    urls = [*(f"http://{host.upper()}/a" for host in unwanted), *(f"https://{host}/casino" for host in good),
+            "casino.example", None]
+    pages = spark.createDataFrame([(i, url) for i, url in enumerate([*urls, *urls])], "page_id long, url string")
+    assert sorted(r.host for r in unwanted_hosts(pages).collect()) == sorted(unwanted)
+    blocked = judge_urls(pages, [], [], unwanted_hosts(pages)).where("verdict = 'block'")
+    assert blocked.count() == 2 * len(unwanted)
+
+
 SCHEMA = ("record_id long, url string, kind string, fetched_at timestamp, status int, "
           "headers map<string,string>, payload_digest string, page string, found string")
 
