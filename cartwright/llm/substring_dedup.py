@@ -45,8 +45,8 @@ def block_words(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nda
 def window_hashes(words: np.ndarray, owner: np.ndarray, lengths: list[int]) -> list[tuple]:
     """For each length: hashes of the windows and a mask of those inside one document.
 
-    A window is identified by its two half windows, which overlap where the length is less than
-    double.
+    A window is identified by two shorter windows, which overlap where the length is less than
+    double. Which ones depends on ``lengths``, so only hashes from equal lists can be compared.
     """
     out, have, hashes = [], 1, words
     for length in sorted({*doubling(lengths[0]), *lengths}):
@@ -106,7 +106,8 @@ def remove_repeats(documents: DataFrame, words: int = 13, first: int = 7) -> Dat
         hashed, owner = block_words(ids, texts)
         removed = np.zeros(len(hashed) + 1, np.int64)
         if len(hashed) >= words:
-            (hashes, inside), = window_hashes(hashed, owner, [words])
+            # Built from the same shorter windows as the answered keys, which equal them only then.
+            hashes, inside = window_hashes(hashed, owner, lengths[-2:])[-1]
             at = np.flatnonzero(inside)
             hashes, docs = hashes[at], ids[owner[at]]
             keys, least, _ = least_holder(hashes, docs)

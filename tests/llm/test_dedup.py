@@ -24,19 +24,19 @@ def covered(items: list, length: int, late: list[int]) -> list[bool]:
     return marks
 
 
-@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
-def test_repeated_words_are_removed(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("length, block_bytes", [(13, 300), (13, 1 << 20), (50, 300), (50, 1 << 20), (20, 300)])
+def test_repeated_words_are_removed(spark, monkeypatch, length, block_bytes):
     monkeypatch.setattr("cartwright.llm.blocks.store_blocks.__defaults__", (block_bytes,))
     rows, first = with_repeats(), {}
     split = {doc: text.split() for doc, text in rows}
     for doc, words in sorted(split.items()):
-        for i in range(len(words) - 12):
-            first.setdefault(tuple(words[i:i + 13]), doc)
-    got = {r.doc_id: r for r in remove_repeats(documents(spark, rows)).collect()}
+        for i in range(len(words) - length + 1):
+            first.setdefault(tuple(words[i:i + length]), doc)
+    got = {r.doc_id: r for r in remove_repeats(documents(spark, rows), length).collect()}
     assert sum(r.n_removed for r in got.values()) > 100
     for doc, words in split.items():
-        late = [i for i in range(len(words) - 12) if first[tuple(words[i:i + 13])] < doc]
-        kept = " ".join(w for w, gone in zip(words, covered(words, 13, late)) if not gone)
+        late = [i for i in range(len(words) - length + 1) if first[tuple(words[i:i + length])] < doc]
+        kept = " ".join(w for w, gone in zip(words, covered(words, length, late)) if not gone)
         assert got[doc].kept_text == kept
         assert got[doc].kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
         assert got[doc].n_words == len(words) and got[doc].n_removed == len(words) - len(kept.split())
