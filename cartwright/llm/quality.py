@@ -18,6 +18,7 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 1000
 WINDOW = 8
+STRETCH = 1000  # words among which new ones are counted
 
 
 def without(text: Column, characters: str) -> Column:
@@ -28,13 +29,23 @@ def count_of(text: Column, characters: str) -> Column:
     return (F.length(text) - F.length(without(text, characters))).cast("long")
 
 
+def new_words(words: str, stretch: int = STRETCH) -> Column:
+    """Words that are new in their stretch of ``stretch`` words, over all stretches of a text.
+
+    Over a whole text their share would fall with its length, however clean it is.
+    """
+    parts = F.sequence(F.lit(0), F.floor((F.greatest(F.size(words), F.lit(1)) - 1) / stretch).cast("int"))
+    return F.aggregate(parts, F.lit(0).cast("long"), lambda total, i: total + F.size(
+        F.array_distinct(F.slice(words, i * stretch + 1, stretch))))
+
+
 def quality_rules() -> dict[str, Column]:
     """Rejecting conditions over a text and its measures (see text_measures).
 
     symbols: more than one symbol for ten words. shouting: more than three exclamation marks for ten
     words. capitals: over 60 % of the letters are capitals. lines: over half of the lines repeat an
-    earlier one. words: fewer than one word in ten is new. length: the mean word has under 2 or over
-    12 characters.
+    earlier one. words: fewer than one word in ten is new in its stretch of the text. length: the mean
+    word has under 2 or over 12 characters.
     """
     text, letters = F.col("_text"), F.regexp_replace("_text", r"[^\p{L}]+", "")
     return {
@@ -42,7 +53,7 @@ def quality_rules() -> dict[str, Column]:
         "shouting": 10 * count_of(text, "!") > 3 * F.col("n_words"),
         "capitals": 10 * F.length(F.regexp_replace(letters, r"\P{Lu}+", "")) > 6 * F.length(letters),
         "lines": 2 * F.col("n_dup_lines") > F.size("_lines"),
-        "words": 10 * F.size(F.array_distinct("_words")) < F.col("n_words"),
+        "words": 10 * new_words("_words") < F.col("n_words"),
         "length": ~F.col("word_chars").between(2 * F.col("n_words"), 12 * F.col("n_words")),
     }
 

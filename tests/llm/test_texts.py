@@ -128,6 +128,13 @@ def test_quality_measures(spark):
     assert got[0].kept and not got[6].kept
 
 
+def test_new_words_are_judged_alike_in_texts_of_any_length(spark):
+    few = random.Random(6)
+    texts = [prose(1, 900), prose(1, 30_000), *(" ".join(few.choices(prose(2, 60).split(), k=n)) for n in (900, 30_000))]
+    got = judge_quality(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in got] == [(False, True), (False, True), (False, False), (False, False)]
+
+
 def test_languages_of_held_out_texts(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     rows = spark.read.parquet(path)
