@@ -44,17 +44,17 @@ def simhash(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes)).view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """Rows (doc_id, fingerprint); null texts have no words and get fingerprint 0."""
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def fingerprints(documents: DataFrame, shingle: int = 4, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Integer columns ``ids`` and fingerprint; null texts have no words and get fingerprint 0."""
+    rows = documents.select(*ids, F.coalesce("text", F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = [simhash(t.as_py().encode(), shingle) for t in batch.column("text")]
-            ids = batch.column("doc_id").cast(pa.int64())
-            yield pa.record_batch({"doc_id": ids, "fingerprint": pa.array(marks, pa.int64())})
+            yield pa.record_batch({name: batch.column(name).cast(pa.int64()) for name in ids}
+                                  | {"fingerprint": pa.array(marks, pa.int64())})
 
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.mapInArrow(run, ", ".join(f"{name} long" for name in (*ids, "fingerprint")))
 
 
 def links(marks: DataFrame, max_distance: int = 4) -> DataFrame:
@@ -111,6 +111,30 @@ def forest(nodes: np.ndarray, marks: np.ndarray, postings: np.ndarray, max_dista
     return pa.record_batch({"src": nodes[pairs[:, 0]], "dst": nodes[pairs[:, 1]]})
 
 
+def fingerprint_groups(marks: DataFrame, max_distance: int) -> DataFrame:
+    """Rows (fingerprint, component, first): each distinct fingerprint, its group's least one, and the
+    least value of the column ``first`` of ``marks`` that has the fingerprint.
+
+    The fingerprints themselves are the graph's nodes, so ids that several texts share join nothing.
+    """
+    distinct = stored(marks.groupBy("fingerprint").agg(F.min("first").alias("first")), "simhash")
+    nodes = distinct.select(F.col("fingerprint").alias("node"), "fingerprint")
+    found = connected_components(nodes.select("node"), links(nodes, max_distance))
+    return distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint").select(
+        "fingerprint", "component", "first")
+
+
+def one_of_each_group(documents: DataFrame, row: str, shingle: int = 4, max_distance: int = 4) -> DataFrame:
+    """The value of ``row``, a unique integer column, for one row of each near-duplicate group.
+
+    That is the row with the least doc_id, a null one coming first; among equal ids the least ``row``.
+    Groups are those of near_duplicate_groups.
+    """
+    marks = stored(fingerprints(documents, shingle, ("doc_id", row)), "simhash")
+    groups = fingerprint_groups(marks.select("fingerprint", F.struct(id_order(), row).alias("first")), max_distance)
+    return groups.groupBy("component").agg(F.min("first").alias("first")).select(f"first.{row}")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Fingerprint and group of every document: doc_id, fingerprint, component_id.
 
@@ -122,9 +146,9 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 4, max_distance:
     count as less than every other id. Columns other than doc_id and text are ignored.
     """
     marks = stored(fingerprints(documents, shingle), "simhash")
-    distinct = stored(marks.groupBy("fingerprint").agg(F.min(id_order()).alias("node")), "simhash")
-    found = connected_components(distinct.select("node"), links(distinct, max_distance))
-    groups = distinct.join(found.distinct(), "node").select("fingerprint", "component")
+    found = stored(fingerprint_groups(marks.select("fingerprint", id_order().alias("first")), max_distance), "simhash")
+    least = found.groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = found.join(least, "component").select("fingerprint", "component_id")
     return marks.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.expr(f"nullif(component, {NO_ID}L)").alias("component_id"))
+        F.expr(f"nullif(component_id, {NO_ID}L)").alias("component_id"))

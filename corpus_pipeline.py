@@ -13,7 +13,7 @@ from cartwright.llm import tokens
 from cartwright.llm.decontamination import find_test_items
 from cartwright.llm.quality import judge_quality
 from cartwright.llm.secrets import redact
-from cartwright.llm.simhash import near_duplicate_groups
+from cartwright.llm.simhash import one_of_each_group
 from cartwright.llm.tables import corpus_table, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -25,10 +25,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the least doc_id."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").select(COLUMNS)
+    """Keep one row of each near-duplicate group, that with the least doc_id.
+
+    Ids can be missing or repeated, as in a batch delivered twice, so rows are told apart by a number.
+    """
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "corpus_pipeline")
+    return rows.join(one_of_each_group(rows, "row"), "row", "left_semi").select(COLUMNS)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
