@@ -81,13 +81,17 @@ def open_block(payload: bytes) -> tuple[np.ndarray, list[bytes]]:
             table.column("text").cast(pa.binary()).to_pylist())
 
 
+def shard_cuts(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where sorted keys are cut into the ranges of the shards."""
+    return np.searchsorted(keys, np.array([i * (1 << 64) // shards for i in range(1, shards)], np.uint64))
+
+
 def key_packets(block: int, keys: np.ndarray, docs: np.ndarray, shards: int) -> list[tuple]:
     """Packets of distinct keys (with the least id holding each), one per shard.
 
     ``keys`` are uniform 64-bit hashes in rising order; a shard owns a range of them.
     """
-    borders = np.array([i * (1 << 64) // shards for i in range(1, shards)], np.uint64)
-    cuts = np.searchsorted(keys, borders)
+    cuts = shard_cuts(keys, shards)
     return [(shard, block, pack(k), pack(d))
             for shard, (k, d) in enumerate(zip(np.split(keys, cuts), np.split(docs, cuts)))
             if len(k)]
@@ -103,10 +107,11 @@ def least_holder(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[first], np.minimum.reduceat(docs, first), np.maximum.reduceat(docs, first)
 
 
-def answer_keys(packets: DataFrame, earlier: bool) -> DataFrame:
+def answer_keys(packets: DataFrame, earlier: bool, crowd: int | None = None) -> DataFrame:
     """Rows (block, answer): each block's keys that other blocks hold too.
 
-    With ``earlier``, only keys that another block holds under a smaller id.
+    With ``earlier``, only keys that another block holds under a smaller id. With ``crowd``, keys are
+    even and come with amounts in place of ids; those whose amounts add up to more are answered plus one.
     """
     def meet(pdf):
         parts = [unpack(k, np.uint64) for k in pdf["keys"]]
@@ -122,6 +127,11 @@ def answer_keys(packets: DataFrame, earlier: bool) -> DataFrame:
             wanted = docs > least
         else:
             wanted = np.r_[same, False] | np.r_[False, same]
+            if crowd is not None:
+                amounts = np.concatenate([unpack(d, np.int64) for d in pdf["docs"]])[order]
+                first = np.flatnonzero(np.r_[True, ~same])
+                many = np.add.reduceat(amounts, first) > crowd
+                ranked = ranked | np.repeat(many, np.diff(np.r_[first, len(amounts)])).astype(np.uint64)
         ranked, source = ranked[wanted], source[wanted]
         order = np.argsort(source, kind="stable")
         ranked, counts = ranked[order], np.bincount(source, minlength=len(parts))

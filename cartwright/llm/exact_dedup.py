@@ -9,6 +9,10 @@ stretches: equal strings stand side by side, and all but the earliest are remove
 Stretches whose anchor occurs nowhere else can't hold a repeat and are not sent. Equal stretches
 are merged before they are sorted, so a passage shared by a large part of the corpus costs no more
 than one that occurs twice. Those that then have no other stretch with their anchor are left out.
+
+A short line that stands in many different surroundings gives one anchor to many different stretches.
+The strings of such a crowded anchor are compared by their own hashes instead, which spread over all
+shards. So no anchor can fill a task, and a shard is sorted in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -20,18 +24,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cartwright.llm.blocks import (PACKET, answer_keys, answered_keys, contains, key_packets,
-                                   least_holder, open_block, pack, per_block, shards_of,
-                                   store_blocks, unpack, with_answers)
+                                   open_block, pack, per_block, shard_cuts, shards_of, store_blocks,
+                                   unpack, with_answers)
 from cartwright.llm.hashing import prefix_sums, span_hashes
 from cartwright.llm.suffix_array import IN_MEMORY, sort_suffixes
 from cartwright.llm.tables import NO_ID, stored
 
 ANCHOR = 32
+CROWD = 8192  # distinct stretches up to which an anchor's are sorted together, about 1 MB
+PART = 2 << 20  # bytes of stretches sorted at a time, and at most one anchor's more
 SHARDS = 8  # shards of stretches for each shuffle partition, to keep them small
 RESULT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
           "kept binary")
 STRETCHES = ("shard long, block long, text binary, keys binary, anchors binary, docs binary, "
              "places binary, counts binary")
+ODD = np.uint64(1)  # anchors are even; the last bit marks crowded ones
 SEPARATOR, SHIFT = 1, 2  # UTF-8 has no bytes above 0xF4, so shifted bytes still fit
 
 
@@ -48,7 +55,7 @@ def stretches(ids: np.ndarray, texts: list[bytes], length: int, anchor: int) ->
                       "anchor": np.empty(0, np.uint64), "key": np.empty(0, np.uint64)}
     sums = prefix_sums(data)
     pieces = np.arange(len(data) - anchor + 1)
-    hashes = span_hashes(data, pieces, pieces + anchor, sums)
+    hashes = span_hashes(data, pieces, pieces + anchor, sums) & ~ODD
     bits = np.uint64((1 << len(data).bit_length()) - 1)
     least, have, width = (hashes & ~bits) | pieces.astype(np.uint64), 1, length - anchor + 1
     while have < width:
@@ -63,6 +70,61 @@ def stretches(ids: np.ndarray, texts: list[bytes], length: int, anchor: int) ->
                   "key": span_hashes(data, start, start + count + length - 1, sums)}
 
 
+def anchor_counts(found: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's anchors in rising order, and the number of distinct stretches of each."""
+    first = np.unique(found["key"], return_index=True)[1]
+    return np.unique(found["anchor"][first], return_counts=True)
+
+
+def string_packets(found: dict, ids: np.ndarray, part: np.ndarray, length: int,
+                   shards: int) -> list[tuple]:
+    """Rows (shard, settled, keys, docs, places, starts) for the strings of the stretches ``part``.
+
+    Each distinct string is sent once, by its hash, with its first place; ``settled`` are the starts
+    in the block's text of those that the block itself holds earlier.
+    """
+    count = found["count"][part]
+    starts = np.repeat(found["start"][part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    owner = np.repeat(found["doc"][part], count)
+    keys, docs, places = span_hashes(found["data"], starts, starts + length), ids[owner], starts - found["begins"][owner]
+    rank = np.lexsort((places, docs, keys))
+    new = np.r_[True, keys[rank][1:] != keys[rank][:-1]]
+    settled, rank = np.sort(starts[rank[~new]]), rank[new]
+    cuts = shard_cuts(keys[rank], shards)
+    rows = [[shard, None, *(pack(x[at]) for x in (keys, docs, places, starts))]
+            for shard, at in enumerate(np.split(rank, cuts)) if len(at)]
+    rows[0][1] = pack(settled)
+    return [tuple(row) for row in rows]
+
+
+def late_strings(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each block the starts of strings that it or another block holds earlier."""
+    keys = [unpack(k, np.uint64) for k in pdf["keys"]]
+    source, keys = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.concatenate(keys)
+    docs, places, starts = (np.concatenate([unpack(v, np.int64) for v in pdf[c]])
+                            for c in ("docs", "places", "counts"))
+    rank = np.lexsort((places, docs, keys))
+    late = np.sort(rank[1:][keys[rank][1:] == keys[rank][:-1]])
+    found = np.split(starts[late], np.searchsorted(source[late], np.arange(1, len(pdf))))
+    rows = []
+    for block, settled, begins in zip(pdf["block"], pdf["text"], found):
+        begins = begins if settled is None else np.r_[begins, unpack(settled, np.int64)]
+        if len(begins):
+            begins = np.sort(begins)
+            rows.append((block, None, pack(begins), pack(begins + 1)))
+    return pd.DataFrame(rows, columns=["block", "keys", "begins", "ends"])
+
+
+def sorting_parts(chosen: np.ndarray, anchors: np.ndarray, sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """``chosen`` stretches in parts that keep anchors whole, of ``limit`` bytes and one anchor's at most."""
+    ranked = chosen[np.argsort(anchors[chosen], kind="stable")]
+    if not len(ranked):
+        return []
+    first = np.flatnonzero(np.r_[True, anchors[ranked][1:] != anchors[ranked][:-1]])
+    before = (np.cumsum(sizes[ranked]) - sizes[ranked])[first] // limit
+    return [np.sort(part) for part in np.split(ranked, first[1:][before[1:] != before[:-1]])]
+
+
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """data[start:start + size] for all pairs, one after the other."""
     ends = np.cumsum(sizes)
@@ -106,7 +168,7 @@ def repeated_starts(text, keys, docs, places, counts, length, in_memory):
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int = ANCHOR,
-                            in_memory: int = IN_MEMORY) -> DataFrame:
+                            in_memory: int = IN_MEMORY, crowd: int = CROWD, part_bytes: int = PART) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Texts are taken as UTF-8 bytes; strings never cross texts. Earlier means in a document with a
@@ -120,25 +182,31 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
     shards = shards_of(blocks)
 
     def anchors(block, payload):
-        ids, texts = open_block(payload)
-        found = stretches(ids, texts, length, anchor)
-        keys, least, _ = least_holder(found["anchor"], ids[found["doc"]])
-        return key_packets(block, keys, np.zeros_like(least), shards)
+        return key_packets(block, *anchor_counts(stretches(*open_block(payload), length, anchor)), shards)
 
-    shared = stored(answer_keys(per_block(blocks, anchors, PACKET), earlier=False), "exact_dedup")
+    shared = stored(answer_keys(per_block(blocks, anchors, PACKET), earlier=False, crowd=crowd), "exact_dedup")
 
     def send(block, payload, known):
         ids, texts = open_block(payload)
         found = stretches(ids, texts, length, anchor)
         keys, counts = np.unique(found["anchor"], return_counts=True)
-        alive = contains(answered_keys(known), found["anchor"])
+        known = answered_keys(known)
+        alive = contains(known & ~ODD, found["anchor"])
         alive |= contains(keys[counts > 1], found["anchor"])
         order = np.flatnonzero(alive)
         places = found["start"] - found["begins"][found["doc"]]
         order = order[np.lexsort((places[order], ids[found["doc"][order]]))]
         order = order[np.unique(found["key"][order], return_index=True)[1]]
-        owner = (found["anchor"][order] >> np.uint64(11)) % np.uint64(SHARDS * shards)
+        keys, counts = anchor_counts(found)
+        crowded = contains(known, found["anchor"][order] | ODD)
+        crowded |= contains(keys[counts > crowd], found["anchor"][order])
         rows = []
+        if crowded.any():
+            rows = [(SHARDS * shards + shard, block, settled, keys, None, docs, places, starts)
+                    for shard, settled, keys, docs, places, starts
+                    in string_packets(found, ids, order[crowded], length, shards)]
+            order = order[~crowded]
+        owner = (found["anchor"][order] >> np.uint64(11)) % np.uint64(SHARDS * shards)
         for shard in np.unique(owner).tolist():
             part = order[owner == shard]
             text = gather(found["data"], found["start"][part], found["count"][part] + length - 1)
@@ -149,6 +217,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         return rows
 
     def sort_shard(pdf):
+        if pdf["shard"].iloc[0] >= SHARDS * shards:
+            return late_strings(pdf)
         keys = [unpack(k, np.uint64) for k in pdf["keys"]]
         docs, places, counts = (np.concatenate([unpack(v, np.int64) for v in pdf[c]])
                                 for c in ("docs", "places", "counts"))
@@ -162,11 +232,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         _, which, holders = np.unique(anchors[chosen], return_inverse=True, return_counts=True)
         chosen = chosen[holders[which] > 1]
         sizes = counts + length - 1
-        text = gather(text, (np.cumsum(sizes) - sizes)[chosen], sizes[chosen])
-        owner, begin, end = repeated_starts(text, keys[chosen], docs[chosen], places[chosen],
-                                            counts[chosen], length, in_memory)
-        owner = np.r_[chosen[owner], again]
-        begin, end = np.r_[begin, np.zeros_like(again)], np.r_[end, counts[again]]
+        begins, found = np.cumsum(sizes) - sizes, [(again, np.zeros_like(again), counts[again])]
+        for part in sorting_parts(chosen, anchors, sizes, part_bytes):
+            owner, begin, end = repeated_starts(
+                gather(text, begins[part], sizes[part]), keys[part], docs[part], places[part],
+                counts[part], length, in_memory)
+            found.append((part[owner], begin, end))
+        owner, begin, end = map(np.concatenate, zip(*found))
         rank = np.lexsort((begin, keys[owner], source[owner]))
         owner, begin, end = owner[rank], begin[rank], end[rank]
         cuts = np.searchsorted(source[owner], np.arange(1, len(pdf)))
@@ -186,8 +258,13 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         data, start = found["data"], found["start"]
         covered = np.zeros(len(data) + 1, np.int32)
         if len(start):
-            runs = [[unpack(a["keys"], np.uint64), unpack(a["begins"], np.int64),
-                     unpack(a["ends"], np.int64)] for a in known or []]
+            runs, late = [], []
+            for a in known or []:
+                ends = [unpack(a["begins"], np.int64), unpack(a["ends"], np.int64)]
+                if a["keys"] is None:  # strings by their place in the block
+                    late.append(ends)
+                else:
+                    runs.append([unpack(a["keys"], np.uint64), *ends])
             keys, begin, end = map(np.concatenate, zip(*runs)) if runs else (found["key"][:0], start[:0], start[:0])
             places = start - found["begins"][found["doc"]]
             order = np.lexsort((places, ids[found["doc"]]))
@@ -199,6 +276,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
             at = np.minimum(np.searchsorted(found["key"][first], keys), len(first) - 1)
             begin, end = start[first[at]] + begin, start[first[at]] + end
             begin, end = np.r_[begin, start[again]], np.r_[end, start[again] + found["count"][again]]
+            begin, end = (np.concatenate(x) for x in zip((begin, end), *late))
             np.add.at(covered, begin, 1)
             np.add.at(covered, end + length - 1, -1)
         keep = np.cumsum(covered[:-1]) == 0

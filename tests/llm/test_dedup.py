@@ -11,10 +11,12 @@ import pytest
 import xxhash
 
 from cartwright.llm import suffix_array
-from cartwright.llm.exact_dedup import remove_repeated_strings
+from cartwright.llm.blocks import unpack
+from cartwright.llm.exact_dedup import (anchor_counts, remove_repeated_strings, sorting_parts, stretches,
+                                        string_packets)
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.substring_dedup import level_lengths, remove_repeats
-from tests.llm.texts import documents, odd_rows, with_repeats
+from tests.llm.texts import documents, odd_rows, prose, with_repeats
 
 
 def covered(items: list, length: int, late: list[int]) -> list[bool]:
@@ -48,11 +50,14 @@ def test_level_lengths_double_up_to_the_asked_length():
     assert level_lengths(5, 7) == [5]
 
 
-@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
-def test_repeated_strings_are_removed(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, limits", [(300, {}), (1 << 20, {}), (300, {"crowd": 2, "part_bytes": 500}),
+                                                 (5000, {"crowd": 0}), (1 << 20, {"crowd": 3, "part_bytes": 1})])
+def test_repeated_strings_are_removed(spark, monkeypatch, block_bytes, limits):
     monkeypatch.setattr("cartwright.llm.blocks.store_blocks.__defaults__", (block_bytes,))
-    rows = [*with_repeats(), (1000, "abcdefghij" * 30), (1001, "-" * 250)]
-    got = {r.doc_id: r for r in remove_repeated_strings(documents(spark, rows)).collect()}
+    line = "a short line that stands in many different surroundings"
+    rows = [*with_repeats(), (1000, "abcdefghij" * 30), (1001, "-" * 250),
+            *((2000 + i, f"{prose(i % 25, 9)} {line} {prose(i, 9)}") for i in range(30))]
+    got = {r.doc_id: r for r in remove_repeated_strings(documents(spark, rows), **limits).collect()}
     seen = set()
     for doc, text in sorted(rows):
         data, late = text.encode(), []
@@ -67,6 +72,25 @@ def test_repeated_strings_are_removed(spark, monkeypatch, block_bytes):
         assert (bytes(r.kept), r.n_removed, r.n_spans) == (kept, len(data) - len(kept), spans)
 
 
+def test_strings_of_one_anchor_spread_over_shards():
+    line = "a short line that stands in many different surroundings"
+    texts = [f"{prose(i, 9)} {line} {prose(100 + i, 9)}".encode() for i in range(200)]
+    ids = np.arange(len(texts))
+    found = stretches(ids, texts, 100, 32)
+    anchors, counts = anchor_counts(found)
+    part = np.flatnonzero(found["anchor"] == anchors[counts.argmax()])
+    sizes = [len(unpack(row[2], np.uint64)) for row in string_packets(found, ids, part, 100, 8)]
+    assert len(part) > 50 and len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_sorting_parts_are_bounded_and_keep_anchors_whole():
+    anchors, sizes = np.array([5, 1, 5, 2, 3, 1, 4] * 20), np.full(140, 10)
+    parts = sorting_parts(np.arange(140), anchors, sizes, 300)
+    assert sorted(np.concatenate(parts).tolist()) == list(range(140))
+    assert sum(len(set(anchors[p].tolist())) for p in parts) == 5
+    assert max(sizes[p].sum() for p in parts) <= 300 + 400
+
+
 @pytest.mark.parametrize("in_memory, batch", [(1 << 20, 1 << 20), (4, 3)])
 def test_suffixes_are_sorted_with_common_prefixes(monkeypatch, in_memory, batch):
     monkeypatch.setattr(suffix_array, "BATCH", batch)
