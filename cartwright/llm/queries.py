@@ -6,13 +6,18 @@ spans and ids to counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm import tokens
+from cartwright.llm.alignment import alignment_support
 from cartwright.llm.decontamination import find_test_items
+from cartwright.llm.exact_copies import exact_copies
 from cartwright.llm.exact_dedup import remove_repeated_strings
 from cartwright.llm.language import language_dictionaries, predict_language
+from cartwright.llm.phrases import collocations
 from cartwright.llm.quality import judge_quality
 from cartwright.llm.secrets import secret_spans
 from cartwright.llm.simhash import near_duplicate_groups
@@ -95,3 +100,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter(spans, lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(written(base), 256).alias("base_sha256"), written(spans).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(corpus_table(spark, data_dir, "documents"))
+
+
+def copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat another's whole text, and which of them is kept."""
+    return exact_copies(corpus_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of a byte-level and of a SentencePiece vocabulary aligned over every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment_support(corpus_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                             os.path.join(folder, "piece_bpe_32k.model"))
