@@ -1,9 +1,10 @@
 """A block list of hosts by what their names advertise.
 
 Hosts of unwanted sites come and go, but their names keep saying what they offer. So the list is made
-from words instead of known hosts. Some words give a site away wherever they stand in a name. Others
-are common on good sites too (adult education, free software); they count only where a subject meets
-a second word of that sort in one label of the host, as in cheap-loans.
+from words instead of known hosts. Only whole words count, as many a town or shop has one of them inside its
+name. Some give a site away by themselves. Others are common on good sites too (adult education, free
+software); they count only where a subject meets a second word of that sort in one label of the host, as in
+cheap-loans. Where a list of hosts is at hand, give it to judge_urls instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.url_filter import host_and_path
 
-# No ordinary word holds one of these.
 PLAIN = """
 porn xxx hentai milf camgirl sexcam sexchat sexshop escortgirl
 casino jackpot poker sportsbook bookmaker roulette blackjack
@@ -50,7 +50,7 @@ def unwanted_hosts(pages: DataFrame) -> DataFrame:
         words = F.split(label, "-")
         subjects = F.array_intersect(words, F.array(*map(F.lit, SUBJECTS)))
         lures = F.array_intersect(words, F.array(*map(F.lit, LURES)))
-        return (F.size(subjects) > 0) & (F.size(subjects) + F.size(lures) > 1)
+        return F.arrays_overlap(words, F.array(*map(F.lit, PLAIN))) | (
+            (F.size(subjects) > 0) & (F.size(subjects) + F.size(lures) > 1))
 
-    return pages.select(host.alias("host")).distinct().where(
-        F.col("host").rlike("|".join(PLAIN)) | F.exists(F.split("host", r"\."), advertises))
+    return pages.select(host.alias("host")).distinct().where(F.exists(F.split("host", r"\."), advertises))

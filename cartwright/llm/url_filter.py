@@ -22,6 +22,7 @@ from cartwright.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MAX_BYTES = 256 << 20
+KEYS = 1 << 20  # in a partition
 
 
 def places(keys: list[str], level: int, hashes: int, bits: int) -> np.ndarray:
@@ -60,6 +61,11 @@ class Cascade:
         return answer
 
 
+def files_for(count: int) -> int:
+    """Number of partitions for so many keys; there are often few, and every level reads them again."""
+    return 1 + count // KEYS
+
+
 def build_filter(keys: DataFrame, level: int, hashes: int, bits: int) -> np.ndarray:
     """Bits of a filter over the ``key`` column, put together from parts of 4 KB."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +77,7 @@ def build_filter(keys: DataFrame, level: int, hashes: int, bits: int) -> np.ndar
         F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     out = np.zeros((bits // 32768 + 1) * 4096, np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():  # as large as the filter, whose size is checked
         begin = (row["part"] - 1) * 4096
         out[begin:begin + 4096] |= np.frombuffer(row["bits"], np.uint8)
     return out
@@ -80,14 +86,15 @@ def build_filter(keys: DataFrame, level: int, hashes: int, bits: int) -> np.ndar
 def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> Cascade:
     """The cascade that tells ``listed`` keys from all others of ``universe``.
 
-    Both have a ``key`` column; listed keys outside the universe don't matter. The filters go to
-    every task, so their size is checked against ``max_bytes``.
+    Both have a ``key`` column, distinct in the universe; listed keys outside it don't matter. The filters
+    go to every task, so their size is checked against ``max_bytes``.
     """
     known = listed.select("key").distinct()
-    inside = stored(universe.select("key").distinct().join(known, "key", "left_semi"), "url_filter")
-    outside = stored(universe.select("key").distinct().join(known, "key", "left_anti"), "url_filter")
+    inside = kept(universe.select("key").join(known, "key", "left_semi"), known.count())
+    outside = universe.select("key").join(known, "key", "left_anti")
     cascade, size = Cascade(), 0
-    count, others = inside.count(), outside.count()
+    count = inside.count()
+    others = universe.count() - count
     while count:
         level = len(cascade.levels)
         hashes = max(1, round(math.log2(max(others, 1) / count))) if level == 0 else 1
@@ -95,12 +102,17 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
         size += bits // 8
         if size > max_bytes:
             raise ValueError(f"the filters need over {max_bytes} bytes; split the list")
-        cascade.levels.append((hashes, bits, build_filter(inside, level, hashes, bits)))
-        inside, outside = stored(passing(outside, cascade, level), "url_filter"), inside
+        cascade.levels.append((hashes, bits, build_filter(inside.coalesce(files_for(count)), level, hashes, bits)))
+        inside, outside = kept(passing(outside, cascade, level), count), inside
         count, others = inside.count(), count
     return cascade
 
 
+def kept(keys: DataFrame, count: int) -> DataFrame:
+    """Store about ``count`` keys in few files."""
+    return stored(keys.repartition(files_for(count)), "url_filter")
+
+
 def passing(keys: DataFrame, cascade: Cascade, level: int) -> DataFrame:
     """The keys that a level takes for its own."""
     sent = keys.sparkSession.sparkContext.broadcast(cascade)

@@ -43,9 +43,10 @@ def test_url_rules(spark):
 def test_unwanted_hosts_are_found_by_their_words(spark):
     # Made-up hosts.
     unwanted = ["www.spam-farm.example.com", "cheap-pills.example.org", "adult-x.example", "m.casino-win.example.com",
-                "free-bets.example.net", "ads-track.example.com", "bigcasino7.example", "quick-loans.example.org"]
+                "free-bets.example.net", "ads-track.example.com", "casino.example", "quick-loans.example.org"]
     good = ["adult-education.example.org", "free-software.example", "farm-shop.example.com", "blog.example.net",
-            "specialist.example", "credit.free.example", "link.example.com"]
+            "specialist.example", "credit.free.example", "link.example.com", "milford.example", "pornic.example",
+            "softwarezone.example"]
     urls = [*(f"http://{host.upper()}/a" for host in unwanted), *(f"https://{host}/casino" for host in good),
             "casino.example", None]
     pages = spark.createDataFrame([(i, url) for i, url in enumerate([*urls, *urls])], "page_id long, url string")
