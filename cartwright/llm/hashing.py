@@ -45,3 +45,21 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of a pair of hashes."""
     return mix(left * np.uint64(0xD6E8FEB86659FD93) + (right ^ (right >> np.uint64(32))))
+
+
+class WordCodes(dict):
+    """XXH64 of words, kept for those asked for first."""
+
+    def __init__(self, kept: int = 300_000):
+        from xxhash import xxh64_intdigest
+
+        self.hash, self.kept = xxh64_intdigest, kept
+
+    def __missing__(self, word: bytes) -> int:
+        code = self.hash(word)
+        if len(self) < self.kept:
+            self[word] = code
+        return code
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))

@@ -8,6 +8,7 @@ until the asked length is reached or no candidates survive.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -16,11 +17,9 @@ from pyspark.sql import DataFrame
 from cartwright.llm.blocks import (PACKET, answer_keys, answered_keys, contains, key_packets,
                                    least_holder, open_block, per_block, shards_of, store_blocks,
                                    with_answers)
-from cartwright.llm.hashing import join_hashes, span_hashes
+from cartwright.llm.hashing import WordCodes, join_hashes
 from cartwright.llm.tables import NO_ID, stored
 
-SPACE = np.zeros(256, bool)
-SPACE[[9, 10, 11, 12, 13, 32]] = True
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
 
@@ -32,14 +31,17 @@ def level_lengths(words: int, first: int) -> list[int]:
     return lengths
 
 
-def block_words(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def block_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash and document position of every word of a block."""
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    space = SPACE[data]
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    begins = np.cumsum([1] + [len(t) + 1 for t in texts])
-    return span_hashes(data, starts, ends), np.searchsorted(begins, starts, side="right") - 1
+    codes = word_codes()
+    hashed = [codes.of(text.split()) for text in texts]
+    return np.concatenate(hashed), np.repeat(np.arange(len(texts)), [len(h) for h in hashed])
+
+
+@lru_cache(maxsize=1)
+def word_codes() -> WordCodes:
+    """The worker's words."""
+    return WordCodes()
 
 
 def window_hashes(words: np.ndarray, owner: np.ndarray, lengths: list[int]) -> list[tuple]:
@@ -83,7 +85,7 @@ def remove_repeats(documents: DataFrame, words: int = 13, first: int = 7) -> Dat
 
         def windows(block, payload, known=None, level=level, length=length, last=last):
             ids, texts = open_block(payload)
-            hashed, owner = block_words(ids, texts)
+            hashed, owner = block_words(texts)
             if len(hashed) < length:
                 return []
             levels = window_hashes(hashed, owner, lengths[max(level - 1, 0):level + 1])
@@ -103,7 +105,7 @@ def remove_repeats(documents: DataFrame, words: int = 13, first: int = 7) -> Dat
 
     def cut(block, payload, known):
         ids, texts = open_block(payload)
-        hashed, owner = block_words(ids, texts)
+        hashed, owner = block_words(texts)
         removed = np.zeros(len(hashed) + 1, np.int64)
         if len(hashed) >= words:
             # Built from the same shorter windows as the answered keys, which equal them only then.
