@@ -31,8 +31,9 @@ from cartwright.llm.suffix_array import IN_MEMORY, sort_suffixes
 from cartwright.llm.tables import NO_ID, stored
 
 ANCHOR = 32
+BLOCK = 1 << 20  # bytes of text in a block; a worker takes up to 80 times as much for it
 CROWD = 8192  # distinct stretches up to which an anchor's are sorted together, about 1 MB
-PART = 2 << 20  # bytes of stretches sorted at a time, and at most one anchor's more
+PART = 1 << 20  # bytes of stretches sorted at a time, and at most one anchor's more
 SHARDS = 8  # shards of stretches for each shuffle partition, to keep them small
 RESULT = ("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
           "kept binary")
@@ -168,7 +169,8 @@ def repeated_starts(text, keys, docs, places, counts, length, in_memory):
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int = ANCHOR,
-                            in_memory: int = IN_MEMORY, crowd: int = CROWD, part_bytes: int = PART) -> DataFrame:
+                            in_memory: int = IN_MEMORY, crowd: int = CROWD, part_bytes: int = PART,
+                            block_bytes: int = BLOCK) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Texts are taken as UTF-8 bytes; strings never cross texts. Earlier means in a document with a
@@ -178,7 +180,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
     inside a character). Null texts count as empty; a null id comes before all others and stays
     null. Columns other than doc_id and text are ignored.
     """
-    blocks = store_blocks(documents, "exact_dedup")
+    blocks = store_blocks(documents, "exact_dedup", block_bytes)
     shards = shards_of(blocks)
 
     def anchors(block, payload):

@@ -44,6 +44,13 @@ def test_repeated_words_are_removed(spark, monkeypatch, length, block_bytes):
         assert got[doc].n_words == len(words) and got[doc].n_removed == len(words) - len(kept.split())
 
 
+def test_long_words_that_differ_everywhere_are_no_repeats(spark):
+    # Polynomial hashes modulo a power of two can't tell this made-up word from the same with both letters swapped.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    rows = [(1, " ".join([word] * 13)), (2, " ".join([word.translate({97: "b", 98: "a"})] * 13))]
+    assert [r.n_removed for r in remove_repeats(documents(spark, rows)).collect()] == [0, 0]
+
+
 def test_level_lengths_double_up_to_the_asked_length():
     assert level_lengths(13, 7) == [7, 13]
     assert level_lengths(50, 7) == [7, 14, 28, 50]
@@ -52,12 +59,11 @@ def test_level_lengths_double_up_to_the_asked_length():
 
 @pytest.mark.parametrize("block_bytes, limits", [(300, {}), (1 << 20, {}), (300, {"crowd": 2, "part_bytes": 500}),
                                                  (5000, {"crowd": 0}), (1 << 20, {"crowd": 3, "part_bytes": 1})])
-def test_repeated_strings_are_removed(spark, monkeypatch, block_bytes, limits):
-    monkeypatch.setattr("cartwright.llm.blocks.store_blocks.__defaults__", (block_bytes,))
+def test_repeated_strings_are_removed(spark, block_bytes, limits):
     line = "a short line that stands in many different surroundings"
     rows = [*with_repeats(), (1000, "abcdefghij" * 30), (1001, "-" * 250),
             *((2000 + i, f"{prose(i % 25, 9)} {line} {prose(i, 9)}") for i in range(30))]
-    got = {r.doc_id: r for r in remove_repeated_strings(documents(spark, rows), **limits).collect()}
+    got = {r.doc_id: r for r in remove_repeated_strings(documents(spark, rows), block_bytes=block_bytes, **limits).collect()}
     seen = set()
     for doc, text in sorted(rows):
         data, late = text.encode(), []
