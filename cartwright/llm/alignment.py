@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.tables import stored
 
 BLANK = "▁"
-REMEMBERED = 200_000  # stretches kept by a worker
+REMEMBERED = 300_000  # stretches kept by a worker
 LONG = 64  # characters of a stretch up to which it is remembered
 MERGED = 4 << 20  # links that a task gathers before it counts them
 PAIR = np.uint64(1 << 32)  # a link is the first vocabulary's id times this plus the second's
@@ -51,8 +52,9 @@ def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) ->
     b_ends = dict(zip(accumulate(b_sizes), range(1, len(b) + 1)))
     groups, i, j = [], 0, 0
     for end in sorted(a_ends.keys() & b_ends.keys()):
-        groups.append((a[i:a_ends[end]], b[j:b_ends[end]]))
-        i, j = a_ends[end], b_ends[end]
+        i_next, j_next = a_ends[end], b_ends[end]
+        groups.append((a[i:i_next], b[j:j_next]))
+        i, j = i_next, j_next
     return groups
 
 
@@ -76,38 +78,43 @@ class Aligner:
                         for i, n in enumerate(names)]
         if any(re.search(f"[^{BLANK}]{BLANK}", n) for n in names):
             raise ValueError("the model has pieces that run over the start of a word")
+        self.written = [str(i) for i in range(max(len(names), *self.a_bytes) + 1)]
         self.known: dict[str, tuple | None] = {}
 
     def align_stretch(self, stretch: str, a: list[int], b: list[int]) -> tuple | None:
         """Token and group counts, the written groups and the links; None if the bytes differ."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        a_bytes, b_bytes = [*map(self.a_bytes.__getitem__, a)], [*map(self.b_bytes.__getitem__, b)]
         data = stretch.encode()
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
         groups = align(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
         # Every token has bytes, so of each group only the last tokens end together.
-        links = np.array([(left[-1] << 32) + right[-1] for left, right in groups], np.uint64)
-        written = ";".join(f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in groups)
+        links = array("Q", [(left[-1] << 32) + right[-1] for left, right in groups])
+        name = self.written.__getitem__
+        written = ";".join([",".join(map(name, left)) + "|" + ",".join(map(name, right)) for left, right in groups])
         return len(a), len(b), len(groups), written, links.tobytes()
 
     def align_texts(self, texts: list[str]) -> list[tuple]:
         """For each text its token and group counts, the digest of its groups and its links."""
         cut = [STRETCH.findall(" " + text) if text else [] for text in texts]
-        new = list({s for stretches in cut for s in stretches}.difference(self.known))
+        new = set().union(*cut)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = list({s for stretches in cut for s in stretches})
+        new = list(new.difference(self.known))
         found = dict(zip(new, map(self.align_stretch, new, (e.ids for e in self.a.encode_batch_fast(
             new, add_special_tokens=False)), self.b.encode([s[1:] for s in new], num_threads=1))))
-        self.known.update((s, f) for s, f in found.items() if len(s) <= LONG)
+        self.known.update(found)
         out = []
         for stretches in cut:
-            parts = [found[s] if s in found else self.known[s] for s in stretches]
+            parts = [*map(self.known.__getitem__, stretches)]
             if not parts or None in parts:
                 out.append((0, 0, 0, "", b""))
                 continue
             n_a, n_b, n_groups, written, links = zip(*parts)
             out.append((sum(n_a), sum(n_b), sum(n_groups), sha256(";".join(written).encode()).hexdigest(), b"".join(links)))
+        for stretch in found:
+            if len(stretch) > LONG:
+                del self.known[stretch]
         return out
 
 
