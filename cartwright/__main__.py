@@ -5,7 +5,8 @@
     python -m cartwright JOB DATA_DIR --output PATH [--format parquet|csv|json]
 
 ``DATA_DIR`` holds the landed tables (``<name>.parquet``). With ``--output`` the whole result is
-written by Spark to ``PATH`` instead of being shown.
+written by Spark to ``PATH`` instead of being shown. Jobs that write take ``--target FOLDER``, where a run that
+stopped is continued, and loads take ``--loaded-at TIME``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime
 
 from cartwright import jobs
 from cartwright.session import build_session
@@ -30,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the whole result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--master", help="Spark master, for example local[8]; default from the environment")
+    parser.add_argument("--target", help="folder of a refresh or a stream, to continue it")
+    parser.add_argument("--loaded-at", type=datetime.fromisoformat, help="load time to stamp; default now")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
 
@@ -38,8 +42,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.data_dir:
         parser.error(f"unknown job or missing DATA_DIR; jobs: {', '.join(job_names())}")
+    job = getattr(jobs, args.job)
+    options = {name: getattr(args, name) for name in ("target", "loaded_at") if getattr(args, name) is not None}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {' or '.join(options)}")
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

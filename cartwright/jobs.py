@@ -7,13 +7,16 @@ them below the session's shared folder (``spark.checkpoint.dir``) and return wha
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwright.plans import carts as cart_reports
 from cartwright.plans import (
-    accounts, baskets, catalog, customers, ingest, model, prices, quality, sales, segments, trends,
+    accounts, baskets, catalog, cube, customers, ingest, model, prices, quality, reconcile, sales, segments, sequences,
+    sessions, trends, turnover,
 )
 from cartwright.schemas import TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
@@ -23,6 +26,7 @@ from cartwright.sources.staged import write_csv
 from cartwright.sources.tables import read_table
 from cartwright.streaming import carts as cart_stream
 from cartwright.streaming import payloads as payload_stream
+from cartwright.streaming import prices as price_stream
 from cartwright.streaming import runner
 
 
@@ -246,6 +250,29 @@ def copurchase_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.copurchase_components(*_tables(spark, data_dir, "carts"))
 
 
+def influential_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.influential_items(*_tables(spark, data_dir, "carts"))
+
+
+def next_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.next_purchase_patterns(*_tables(spark, data_dir, "carts"))
+
+
+def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.shopping_sessions(*_tables(spark, data_dir, "carts"))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.sales_cube(*_tables(spark, data_dir, "carts", "products", "users"))
+
+
+def customer_turnover(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Customers kept, lost and gained per month, from daily summaries that are stored in ``target``."""
+    path = join_path(target or run_folder(spark, "turnover"), "daily_customers")
+    turnover.daily_customers(read_table(spark, data_dir, "carts")).write.mode("overwrite").parquet(path)
+    return turnover.customer_turnover(spark.read.parquet(path))
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.approx_top_products(*_tables(spark, data_dir, "carts"))
 
@@ -310,39 +337,39 @@ def scan_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_source.scan_staged_csv(read_table(spark, data_dir, "staged_records"))
 
 
-def _load_job(spark: SparkSession, data_dir: str, table: TableDef) -> DataFrame:
+def _load_job(spark: SparkSession, data_dir: str, table: TableDef, loaded_at: datetime | None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     staged = read_table(spark, data_dir, "staged_records")
     with scoped_conf(spark, LOAD_PLANNING):
-        loaded = cut_lineage(ingest.staged_load(staged, table, ingest.DEFAULT_LOAD_TIME))
+        loaded = cut_lineage(ingest.staged_load(staged, table, loaded_at or ingest.load_time()))
         ingest.publish_table(spark, loaded, table, run_folder(spark, "load"))
     return ingest.visible(loaded, table)
 
 
-def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_job(spark, data_dir, TABLES["products"])
+def load_products(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    return _load_job(spark, data_dir, TABLES["products"], loaded_at)
 
 
-def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_job(spark, data_dir, TABLES["users"])
+def load_users(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    return _load_job(spark, data_dir, TABLES["users"], loaded_at)
 
 
-def load_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load_job(spark, data_dir, TABLES["carts"])
+def load_carts(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    return _load_job(spark, data_dir, TABLES["carts"], loaded_at)
 
 
-def _loaded_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _loaded_tables(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> list[DataFrame]:
     """The three tables as the typed load accepts them, each materialized once (checkpoint),
     since every verification reads them several times."""
     ensure_checkpoint_dir(spark)
-    staged = read_table(spark, data_dir, "staged_records")
+    staged, loaded_at = read_table(spark, data_dir, "staged_records"), loaded_at or ingest.load_time()
     with scoped_conf(spark, LOAD_PLANNING):
-        return [cut_lineage(ingest.accepted_rows(ingest.staged_load(staged, TABLES[name], ingest.DEFAULT_LOAD_TIME),
-                                                 TABLES[name])) for name in ingest.DATASETS]
+        return [cut_lineage(ingest.accepted_rows(ingest.staged_load(staged, TABLES[name], loaded_at), TABLES[name]))
+                for name in ingest.DATASETS]
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.load_summary(*_loaded_tables(spark, data_dir))
+def load_summary(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
+    return quality.load_summary(*_loaded_tables(spark, data_dir, loaded_at))
 
 
 def load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,10 +413,14 @@ def cart_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.upsert_table(spark, carts, "current_carts", comment, root)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole daily refresh into a fresh target prefix; rows per stage and dataset."""
+def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
+                  loaded_at: datetime | None = None) -> DataFrame:
+    """The whole daily refresh; rows per stage and dataset.
+
+    A run into the ``target`` of one that stopped finishes it. By default the target is a new folder.
+    """
     landed = {name: read_table(spark, data_dir, name) for name in ingest.DATASETS}
-    return ingest.daily_refresh(spark, landed, run_folder(spark, "refresh") + "/")
+    return ingest.daily_refresh(spark, landed, f"{target or run_folder(spark, 'refresh')}/", loaded_at)
 
 
 def build_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,46 +461,60 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.field_drift(read_table(spark, data_dir, "payload_lines"))
 
 
-# Streaming
+def reconcile_feed_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that are missing in the raw feed or in their table, or differ between them."""
+    tables = {name: read_table(spark, data_dir, name) for name in ingest.DATASETS}
+    return reconcile.reconcile_feed_with_tables(read_table(spark, data_dir, "payload_lines"), tables)
+
+
+# Streaming: a job run again with the same target goes on where the last run ended.
 
 def _cart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.landing_stream(spark, data_dir, read_table(spark, data_dir, "carts").schema, "carts.parquet")
 
 
-def stream_cart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_cart_ingest")
+def stream_cart_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_cart_ingest")
     cart_stream.ingest_carts(_cart_stream(spark, data_dir), out)
     return cart_stream.read_ingested(spark, out)
 
 
-def stream_dedup_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_dedup_carts")
+def stream_dedup_carts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_dedup_carts")
     cart_stream.dedup_carts(_cart_stream(spark, data_dir), out)
     return cart_stream.read_ingested(spark, out)
 
 
-def stream_hourly_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_hourly_cart_counts")
+def stream_hourly_cart_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_hourly_cart_counts")
     cart_stream.hourly_cart_counts(_cart_stream(spark, data_dir), out)
     return cart_stream.read_hourly(spark, out)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_quality_monitor")
+def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_quality_monitor")
     cart_stream.quality_monitor(_cart_stream(spark, data_dir), read_table(spark, data_dir, "users"),
                                 read_table(spark, data_dir, "products"), out)
     return cart_stream.read_quality(spark, out)
 
 
-def stream_running_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_running_product_units")
+def stream_running_product_units(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_running_product_units")
     cart_stream.running_product_units(_cart_stream(spark, data_dir), out)
     return cart_stream.read_product_units(spark, out)
 
 
-def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_folder(spark, "stream_payload_ingest")
+def stream_payload_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_payload_ingest")
     stream = runner.landing_stream(spark, data_dir, read_table(spark, data_dir, "payload_lines").schema,
                                    "payload_lines.parquet")
     payload_stream.ingest_payload_stream(stream, out)
     return payload_stream.read_status(spark, out)
+
+
+def stream_carts_after_price_delivery(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    out = target or run_folder(spark, "stream_carts_after_price_delivery")
+    lines = runner.landing_stream(spark, data_dir, read_table(spark, data_dir, "payload_lines").schema,
+                                  "payload_lines.parquet")
+    price_stream.carts_after_price_delivery(lines, _cart_stream(spark, data_dir), out)
+    return price_stream.read_matches(spark, out)

@@ -8,7 +8,7 @@ runs once per distinct pruned basket rather than once per cart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,22 +22,13 @@ def basket_sets(pairs: DataFrame, basket: str, item: str) -> DataFrame:
     return distinct.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias("items"))
 
 
-def _pairs_of(items: Column) -> Column:
-    """All (a, b) with a < b from a sorted array of distinct items."""
-    indexed = F.transform(items, lambda x, i: F.struct(x.alias("a"), i.alias("i")))
-    return F.flatten(F.transform(
-        indexed,
-        lambda left: F.transform(
-            F.slice(items, left["i"] + 2, F.greatest(F.size(items) - left["i"] - 1, F.lit(0))),
-            lambda right: F.struct(left["a"].alias("a"), right.alias("b")))))
-
-
 def weighted_pair_counts(baskets: DataFrame) -> DataFrame:
     """Pair counts from baskets: (a, b, pair_count), a < b, baskets counted once each."""
     distinct = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("_weight"))
-    pairs = distinct.select(F.explode(_pairs_of(F.col("items"))).alias("p"), "_weight")
-    return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(
-        F.sum("_weight").alias("pair_count"))
+    # Each item is paired with those behind it, a row at a time, so a large basket is no large value.
+    rest = distinct.select("_weight", "items", F.posexplode("items").alias("_at", "a"))
+    pairs = rest.select("_weight", "a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("b"))
+    return pairs.groupBy("a", "b").agg(F.sum("_weight").alias("pair_count"))
 
 
 def pair_affinity(pairs: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:

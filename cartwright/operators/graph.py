@@ -64,3 +64,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(labels, nodes["node"] == labels["src"], "left").select(
         "node", F.least(F.coalesce(F.col("component"), F.col("node")), F.col("node")).alias("component"))
+
+
+def influence(nodes: DataFrame, links: DataFrame, follow: float = 0.85, precision: float = 1e-5,
+              steps: int = 3) -> DataFrame:
+    """Influence of each node, passed on along weighted links: node, influence; they sum to 1.
+
+    ``links`` has src, dst and weight, in both directions. A node passes the share ``follow`` of its influence
+    on to its neighbours in proportion to the weights; what is left, and all of nodes without links, goes to
+    every node alike. Passes go on until none of them changes a node by more than ``precision`` of its
+    influence; every ``steps`` passes the ranks are written, so a lost executor redoes only these.
+    """
+    total = nodes.count()
+    sums = links.groupBy("src").agg(F.sum("weight").alias("_sum"))
+    shares = cut_lineage(links.join(sums, "src").select("src", "dst", (F.col("weight") / F.col("_sum")).alias("share")))
+    ranks = cut_lineage(nodes.join(sums.select(F.col("src").alias("node"), F.lit(True).alias("_linked")), "node", "left")
+                        .select("node", F.coalesce("_linked", F.lit(False)).alias("linked"),
+                                F.lit(1.0 / max(total, 1)).alias("influence")))
+    change = 1.0 if total else 0.0
+    while change > precision:
+        for _ in range(steps):
+            before = ranks.withColumnRenamed("influence", "_before")
+            kept = ranks.where("linked").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).scalar()
+            got = shares.join(ranks, shares["src"] == ranks["node"]).groupBy("dst").agg(
+                F.sum(F.col("influence") * F.col("share")).alias("_got"))
+            ranks = before.join(got, before["node"] == got["dst"], "left").select(
+                "node", "linked", "_before", ((1 - follow * kept) / total + follow * F.coalesce("_got", F.lit(0.0)))
+                .alias("influence"))
+            latest, ranks = ranks, ranks.drop("_before")
+        latest = cut_lineage(latest)
+        change = latest.agg(F.max(F.abs(F.col("influence") / F.col("_before") - 1))).first()[0]
+        ranks = latest.drop("_before")
+    return ranks.select("node", "influence")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.baskets import association_rules, basket_sets, pair_affinity, weighted_pair_counts
-from cartwright.operators.graph import connected_components
+from cartwright.operators.graph import connected_components, influence
 from cartwright.operators.sketches import heavy_hitters
+from cartwright.session import cut_lineage
 from cartwright.sources.tables import cart_lines, catalog
 
 
@@ -73,3 +74,20 @@ def approx_top_products(carts: DataFrame, min_share: float = 0.005, error_share:
     lines = cart_lines(carts).where(F.col("quantity") > 0)
     hitters = heavy_hitters(lines, "productId", "quantity", min_share, error_share)
     return hitters.select(F.col("productId").alias("product_id"), F.col("estimate").alias("units_estimate"))
+
+
+def influential_items(carts: DataFrame) -> DataFrame:
+    """Influence of each item in the co-purchase graph, and with how many others it was bought.
+
+    Items are linked by the number of carts that hold both, and influence passes along these links.
+    """
+    items = _cart_items(carts)
+    pairs = weighted_pair_counts(basket_sets(items, "id", "productId").where(F.size("items") >= 2))
+    links = cut_lineage(pairs.select(F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                                                       F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
+                                     .alias("_link"), F.col("pair_count").alias("weight")).select("_link.*", "weight"))
+    nodes = cut_lineage(items.select(F.col("productId").alias("node")).distinct())
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("linked_items"))
+    return influence(nodes, links).join(degrees, "node", "left").select(
+        F.col("node").alias("product_id"), F.coalesce("linked_items", F.lit(0)).cast("bigint").alias("linked_items"),
+        "influence")

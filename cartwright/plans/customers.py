@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions import cart_day, line_count, round_ratio, round_units
-from cartwright.plans.sales import line_revenue_units
+from cartwright.plans.sales import sales_per
 from cartwright.sources.tables import cart_rows, customers
 
 
@@ -94,12 +94,8 @@ def customer_lifetime_value(carts: DataFrame, users: DataFrame, products: DataFr
     revenue is not positive are left out.
     """
     rows = cart_rows(carts).where(F.col("userId").isNotNull())
-    per_user = _carts_per_customer(carts)
-    revenue = line_revenue_units(rows, products, "userId").groupBy("userId").agg(
-        F.sum("_revenue_units").alias("_revenue_units"))
     groups = _customer_groups(users, "customer_name", "address_city")
-    joined = (per_user.join(revenue, "userId")
-              .join(groups, F.col("userId") == groups["id"]))
+    joined = sales_per(rows, products, "userId").join(groups, F.col("userId") == groups["id"])
     orders = F.col("_carts") * F.col("_rows")
     items = F.col("_lines") * F.col("_rows")
     value = F.col("_revenue_units") * F.col("_rows")

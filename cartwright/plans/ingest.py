@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,10 @@ from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_fil
 
 DATASETS = ("products", "users", "carts")
 
-# Load time stamped on loaded rows when the caller gives none.
-DEFAULT_LOAD_TIME = datetime(2024, 1, 1, 6, 0, 0)
+
+def load_time() -> datetime:
+    """The current time (UTC), which loads stamp on their rows unless the caller gives another."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def flatten_dataset(df: DataFrame) -> DataFrame:
@@ -126,10 +128,11 @@ def write_marker(spark: SparkSession, prefix: str, stage: str, dataset: str, **v
 
 
 def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str,
-                  loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+                  loaded_at: datetime | None = None) -> DataFrame:
     """Run (or finish) the daily refresh into ``prefix``; rows per stage and dataset.
 
-    Raises when a stage fails; the completion markers make the rerun resume where it stopped.
+    Raises when a stage fails; the completion markers make the rerun resume where it stopped. All tables
+    get the load time of the first run: ``loaded_at``, or the time when it began.
     """
     ensure_checkpoint_dir(spark)
     counts: list[tuple[str, str, int]] = []
@@ -142,6 +145,9 @@ def daily_refresh(spark: SparkSession, landed: dict[str, DataFrame], prefix: str
             done = read_marker(spark, prefix, stage, dataset)
         return done
 
+    began = run("begin", "all", lambda: {"loaded_at": (loaded_at or load_time()).isoformat()})
+    loaded_at = datetime.fromisoformat(began["loaded_at"])
+
     for name in DATASETS:
         raw_path = join_path(prefix, "raw", name)
 

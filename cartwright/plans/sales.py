@@ -41,24 +41,28 @@ def line_revenue_units(rows: DataFrame, products: DataFrame, *keep: str) -> Data
         *keep, (F.col("quantity") * F.col("_price_units") * F.col("_rows")).alias("_revenue_units"))
 
 
-def price_groups(products: DataFrame) -> DataFrame:
-    """Catalog rows per (id, price). Joins on the id alone then shuffle both sides, which lets
+def price_groups(products: DataFrame, *by: str) -> DataFrame:
+    """Catalog rows per (id, price) and ``by`` columns. Joins on the id alone then shuffle both sides, which lets
     adaptive execution split a hot product; grouped by id only, this side would be in place."""
     return catalog(products).groupBy(
-        F.col("id").alias("productId"), to_units(F.col("price")).alias("_price_units"),
+        F.col("id").alias("productId"), to_units(F.col("price")).alias("_price_units"), *by,
     ).agg(F.count(F.lit(1)).alias("_rows"))
 
 
 def sales_per(rows: DataFrame, products: DataFrame, key: str) -> DataFrame:
-    """Carts, units and revenue units of ``rows`` per ``key``, in one pass over the carts.
+    """Carts, lines, units and revenue units of ``rows`` per ``key``, in one pass over the carts.
 
-    ``key`` has few values (days, size buckets), so few rows per item are left for the catalog join.
+    An item reaches the catalog join with one row for each value of ``key``, however many carts hold it.
     """
-    lines = rows.select(key, F.posexplode_outer("products").alias("_at", "_line"))
+    lines = rows.select(key, line_count(F.col("products")).alias("_size"),
+                        F.posexplode_outer("products").alias("_at", "_line"))
+    first = F.coalesce("_at", F.lit(0)) == 0
     per_item = lines.groupBy(key, F.col("_line.productId").alias("productId")).agg(
-        F.count_if(F.coalesce("_at", F.lit(0)) == 0).alias("_carts"), F.sum("_line.quantity").alias("_sold"))
+        F.count_if(first).alias("_carts"), F.sum(F.when(first, F.col("_size"))).alias("_lines"),
+        F.sum("_line.quantity").alias("_sold"))
     return per_item.join(product_price_units(products), "productId", "left").groupBy(key).agg(
-        F.sum("_carts").alias("_carts"), F.coalesce(F.sum("_sold"), F.lit(0)).alias("_sold"),
+        F.sum("_carts").alias("_carts"), F.sum("_lines").alias("_lines"),
+        F.coalesce(F.sum("_sold"), F.lit(0)).alias("_sold"),
         F.coalesce(F.sum(F.col("_sold") * F.col("_price_units")), F.lit(0)).alias("_revenue_units"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -16,7 +16,7 @@ from cartwright import jobs
 from cartwright.operators.clean import clean_dataset, standardize_columns
 from cartwright.operators.flatten import flatten_records
 from cartwright.operators.merge import merge_by_id
-from cartwright.plans import ingest
+from cartwright.plans import ingest, quality
 from cartwright.schemas import TABLES
 from cartwright.sources import payloads, staged
 from tests.conftest import sf_dir
@@ -403,3 +403,37 @@ def test_stage_publish_attempts_all_then_raises(spark, scratch_dir):
     assert [(r.dataset, r.rows, r.status) for r in manifest.collect()] == [("good", 2, "ok")]
     again = sorted(tuple(r) for r in read_raw_csv(spark, f"{prefix}cleaned/good_clean").collect())
     assert again == first
+
+
+def test_line_lists_may_have_further_text_fields(spark):
+    texts = {
+        "[{'productId': 1, 'quantity': 4, 'min_quantity': '2'}]": [(1, 4)],
+        '[{"productId": 1, "quantity": 4, "superproductId": "7"}]': [(1, 4)],
+        "[{'productId': 1, 'quantity': '4'}]": None, "[{'productId': '1', 'quantity': 4}]": None}
+    carts = spark.createDataFrame([("f", i, str(i), "1", "2020-01-01T00:00:00Z", text, "0") for i, text in enumerate(texts)],
+                                  "file string, record_no long, id string, userid string, date string, products string, __v string")
+    got = ingest.load_table(carts, TABLES["carts"], LOAD_TIME).orderBy("record_no").collect()
+    assert [r.products and [tuple(line) for line in r.products] for r in got] == list(texts.values())
+
+
+def test_loads_stamp_the_time_of_the_run_or_a_given_one(spark):
+    before = ingest.load_time()
+    stamps = {r.created_at for r in jobs.load_carts(spark, sf_dir("sf0.001")).where("accepted").collect()}
+    assert len(stamps) == 1 and before <= stamps.pop() <= before + timedelta(hours=1)
+    given = jobs.load_summary(spark, sf_dir("sf0.001"), LOAD_TIME).collect()
+    assert {(r.first_loaded, r.last_loaded) for r in given} == {(LOAD_TIME, LOAD_TIME)}
+
+
+def test_load_summary_and_key_audit_of_a_small_shop(spark):
+    later = LOAD_TIME + timedelta(hours=2)
+    products = spark.createDataFrame([(1, LOAD_TIME), (2, later), (2, later), (None, later)], "id long, created_at timestamp_ntz")
+    users = spark.createDataFrame(
+        [(1, "a@x", "ann", LOAD_TIME), (2, "a@x", "Ann", LOAD_TIME), (3, "A@x", "ann", LOAD_TIME), (3, None, None, LOAD_TIME)],
+        "id long, email string, username string, created_at timestamp_ntz")
+    carts = spark.createDataFrame([(1, 1), (2, 8), (3, 8), (3, 9), (4, None)], "id long, userid long").withColumn(
+        "created_at", F.lit(None).cast("timestamp_ntz"))
+    assert [tuple(r) for r in quality.load_summary(products, users, carts.limit(0)).collect()] == [
+        ("PRODUCTS", 4, LOAD_TIME, later), ("USERS", 4, LOAD_TIME, LOAD_TIME), ("CARTS", 0, None, None)]
+    assert sorted(map(tuple, quality.audit_keys(products, users, carts).collect())) == [
+        ("carts", "id", "3", 2), ("carts", "userid", "8", 2), ("carts", "userid", "9", 1), ("products", "id", "2", 2),
+        ("users", "email", "a@x", 2), ("users", "id", "3", 2), ("users", "username", "ann", 2)]

@@ -85,3 +85,31 @@ def test_payload_stream_equals_batch_decode(spark):
     streamed = Counter(tuple(r) for r in payload_stream.read_status(spark, out).collect())
     batch = payloads.payload_status(payloads.decode_payload_lines(read_table(spark, sf_dir(scale), "payload_lines")))
     assert streamed == Counter(tuple(r) for r in batch.collect())
+
+
+def test_carts_follow_price_deliveries_however_the_feeds_are_split(spark):
+    import duckdb
+
+    from cartwright.streaming import prices
+
+    scale, lines, carts, out = "odd", tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    deliveries = prices.price_deliveries(read_table(spark, sf_dir(scale), "payload_lines")).toPandas()
+    rows = pq.read_table(f"{sf_dir(scale)}/carts.parquet")
+    expected = duckdb.sql("""
+        SELECT line_id, product_id, price, id, fetched_at, coalesce(sum(line.quantity), 0)::BIGINT
+        FROM (SELECT *, unnest(products) AS line, row_number() OVER () AS n FROM (SELECT DISTINCT * FROM rows))
+        JOIN deliveries ON line.productId = product_id AND fetched_at BETWEEN delivered_at AND delivered_at + INTERVAL 24 HOUR
+        GROUP BY line_id, product_id, price, id, fetched_at, __v, userId, date, products""").fetchall()
+    staged = tempfile.mkdtemp()
+    files = _land(staged, "carts", scale, 3)
+    _land(lines, "payload_lines", scale, 2)
+
+    def run():
+        prices.carts_after_price_delivery(_stream(spark, lines, "payload_lines", scale), _stream(spark, carts, "carts", scale), out)
+
+    for path in files:  # the job stops and starts again between them
+        shutil.copy(path, carts)
+        run()
+    run()
+    got = prices.read_matches(spark, out).collect()
+    assert normalize(got) == normalize(expected) != []
