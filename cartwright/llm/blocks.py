@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.tables import id_order, shuffle_width, stored
 
 BLOCK_BYTES = 2 << 20
+SHARD_BLOCKS = 16  # blocks for each shard: a shard then gets as many keys as so many blocks have
 PACKET = "shard long, block long, keys binary, docs binary"
 
 
@@ -181,4 +182,10 @@ def per_block(blocks: DataFrame, work: Callable[..., list[tuple]], schema: str)
 
 
 def shards_of(blocks: DataFrame) -> int:
-    return shuffle_width(blocks.sparkSession)
+    """Number of shards: the session's shuffle partitions, or more if these would get too large."""
+    return max(shuffle_width(blocks.sparkSession), blocks.count() // SHARD_BLOCKS)
+
+
+def dealt(rows: DataFrame, shards: int) -> DataFrame:
+    """Rows in as many partitions as there are shards, so that a task doesn't grow with the corpus."""
+    return rows.repartition(shards, "shard")

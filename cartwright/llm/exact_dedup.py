@@ -23,14 +23,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from cartwright.llm.blocks import (PACKET, answer_keys, answered_keys, contains, key_packets,
+from cartwright.llm.blocks import (PACKET, answer_keys, answered_keys, contains, dealt, key_packets,
                                    open_block, pack, per_block, shard_cuts, shards_of, store_blocks,
                                    unpack, with_answers)
 from cartwright.llm.hashing import prefix_sums, span_hashes
-from cartwright.llm.suffix_array import IN_MEMORY, sort_suffixes
+from cartwright.llm.suffix_array import sort_suffixes
 from cartwright.llm.tables import NO_ID, stored
 
 ANCHOR = 32
+QUEUED = 1 << 18  # suffixes above which a part's queues and results are kept on disk
 BLOCK = 1 << 20  # bytes of text in a block; a worker takes up to 80 times as much for it
 CROWD = 8192  # distinct stretches up to which an anchor's are sorted together, about 1 MB
 PART = 1 << 20  # bytes of stretches sorted at a time, and at most one anchor's more
@@ -169,7 +170,7 @@ def repeated_starts(text, keys, docs, places, counts, length, in_memory):
 
 
 def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int = ANCHOR,
-                            in_memory: int = IN_MEMORY, crowd: int = CROWD, part_bytes: int = PART,
+                            in_memory: int = QUEUED, crowd: int = CROWD, part_bytes: int = PART,
                             block_bytes: int = BLOCK) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
@@ -186,7 +187,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
     def anchors(block, payload):
         return key_packets(block, *anchor_counts(stretches(*open_block(payload), length, anchor)), shards)
 
-    shared = stored(answer_keys(per_block(blocks, anchors, PACKET), earlier=False, crowd=crowd), "exact_dedup")
+    shared = stored(answer_keys(dealt(per_block(blocks, anchors, PACKET), shards), earlier=False, crowd=crowd), "exact_dedup")
 
     def send(block, payload, known):
         ids, texts = open_block(payload)
@@ -250,7 +251,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         return pd.DataFrame(rows, columns=["block", "keys", "begins", "ends"])
 
     sent = per_block(with_answers(blocks, shared), send, STRETCHES)
-    runs = sent.groupBy("shard").applyInPandas(
+    runs = dealt(sent, shards).groupBy("shard").applyInPandas(
         sort_shard, "block long, keys binary, begins binary, ends binary")
     runs = runs.selectExpr("block", "struct(keys, begins, ends) AS answer")
 

@@ -14,7 +14,7 @@ from itertools import compress
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cartwright.llm.blocks import (PACKET, answer_keys, answered_keys, contains, key_packets,
+from cartwright.llm.blocks import (PACKET, answer_keys, answered_keys, contains, dealt, key_packets,
                                    least_holder, open_block, per_block, shards_of, store_blocks,
                                    with_answers)
 from cartwright.llm.hashing import WordCodes, join_hashes
@@ -100,7 +100,7 @@ def remove_repeats(documents: DataFrame, words: int = 13, first: int = 7) -> Dat
             return key_packets(block, keys, least if last else np.zeros_like(least), shards)
 
         source = blocks if answers is None else with_answers(blocks, answers)
-        answers = stored(answer_keys(per_block(source, windows, PACKET), earlier=last),
+        answers = stored(answer_keys(dealt(per_block(source, windows, PACKET), shards), earlier=last),
                          "substring_dedup")
 
     def cut(block, payload, known):

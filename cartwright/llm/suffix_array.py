@@ -18,7 +18,8 @@ import numpy as np
 
 from cartwright.llm.hashing import BASE, INVERSE, mix, powers
 
-IN_MEMORY = 8 << 20  # entries up to which an array, or a text of names, is kept in memory
+IN_MEMORY = 8 << 20  # entries up to which an array is kept in memory
+NAMES = 8 << 20  # names up to which a text of names is sorted by doubling instead of another induction
 BATCH = 1 << 20
 
 
@@ -151,13 +152,13 @@ def double(names: np.ndarray, depth: int) -> np.ndarray:
 
 
 def sort_suffixes(text: np.ndarray, depth: int, in_memory: int = IN_MEMORY,
-                  with_common: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
+                  with_common: bool = True, names_in_memory: int = NAMES) -> tuple[np.ndarray, np.ndarray | None]:
     """Suffixes of ``text`` in falling order of their first ``depth`` symbols.
 
     ``text`` ends with its only 0. With ``with_common`` it must be of bytes and ``depth`` below
     256; the second array then has each suffix's common prefix with the one before it, up to
     ``depth``. The suffix of the final 0 is left out. Arrays longer than ``in_memory`` are kept in
-    spill files.
+    spill files, and a text of more than ``names_in_memory`` names is sorted by induction again.
     """
     if len(text) < 2:
         return np.empty(0, np.int64), np.empty(0, np.uint8) if with_common else None
@@ -181,10 +182,10 @@ def sort_suffixes(text: np.ndarray, depth: int, in_memory: int = IN_MEMORY,
         names[ranked] = np.r_[0, np.cumsum(new)]
         if int(names.max()) + 1 == len(names):
             ranked = np.argsort(names)
-        elif len(names) <= in_memory:
+        elif len(names) <= names_in_memory:
             ranked = double(names, depth)
         else:
-            inner = sort_suffixes(names, depth, in_memory, with_common=False)[0]
+            inner = sort_suffixes(names, depth, in_memory, False, names_in_memory)[0]
             ranked = np.r_[len(names) - 1, inner[::-1]]
         starts = starts[ranked]
     common = None

@@ -12,7 +12,7 @@ import xxhash
 
 from cartwright.llm import suffix_array
 from cartwright.llm.blocks import unpack
-from cartwright.llm.exact_dedup import (anchor_counts, remove_repeated_strings, sorting_parts, stretches,
+from cartwright.llm.exact_dedup import (PART, QUEUED, anchor_counts, remove_repeated_strings, sorting_parts, stretches,
                                         string_packets)
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.substring_dedup import level_lengths, remove_repeats
@@ -104,13 +104,23 @@ def test_suffixes_are_sorted_with_common_prefixes(monkeypatch, in_memory, batch)
     for _ in range(60):
         text = np.r_[random.integers(1, random.integers(2, 6), random.integers(1, 70)), 0].astype(np.uint8)
         data = text.tobytes()
-        order, common = suffix_array.sort_suffixes(text, 100, in_memory)
+        order, common = suffix_array.sort_suffixes(text, 100, in_memory, names_in_memory=in_memory)
         assert order.tolist() == sorted(range(len(data) - 1), key=lambda i: data[i:], reverse=True)
         for a, b, shared in zip(order, order[1:], common[1:]):
             assert data[a:a + shared] == data[b:b + shared]
             assert data[a + shared:a + shared + 1] != data[b + shared:b + shared + 1]
 
 
+def test_parts_of_usual_size_are_sorted_on_disk(monkeypatch):
+    mapped, plain = [], np.memmap
+    monkeypatch.setattr(np, "memmap", lambda *args, **named: mapped.append(named["shape"]) or plain(*args, **named))
+    text = np.r_[np.random.default_rng(1).integers(1, 250, PART), 0].astype(np.uint8)
+    order, common = suffix_array.sort_suffixes(text, 100, QUEUED)
+    assert len(order) == PART == len(common) and max(mapped)[0] > PART // 4
+    data = text.tobytes()
+    assert all(data[a:a + 9] >= data[b:b + 9] for a, b in zip(order[::999], order[1::999]))
+
+
 def test_near_duplicates_are_grouped(spark):
     rows, marks = with_repeats(80), {}
     for doc, text in rows:
