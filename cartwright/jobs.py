@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from cartwright.plans import carts as cart_reports
 from cartwright.plans import (
-    accounts, baskets, catalog, cube, customers, ingest, model, prices, quality, reconcile, sales, segments, sequences,
-    sessions, trends, turnover,
+    accounts, baskets, catalog, cube, customers, demand, ingest, model, prices, quality, recommendations, reconcile, sales,
+    segments, sequences, sessions, trends, turnover,
 )
 from cartwright.schemas import TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
@@ -258,6 +258,18 @@ def next_purchase_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.next_purchase_patterns(*_tables(spark, data_dir, "carts"))
 
 
+def forecast_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.forecast_item_demand(*_tables(spark, data_dir, "carts"))
+
+
+def recommend_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Items for each customer; how well such lists foretell their last carts is written to ``target``."""
+    carts, products = _tables(spark, data_dir, "carts", "products")
+    recommendations.recommendation_hits(carts, products).write.mode("overwrite").parquet(
+        join_path(target or run_folder(spark, "recommendations"), "hits"))
+    return recommendations.recommend_items(carts, products)
+
+
 def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.shopping_sessions(*_tables(spark, data_dir, "carts"))
 

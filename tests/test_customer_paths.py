@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from cartwright import jobs
-from cartwright.plans import baskets, reconcile, sequences, sessions, turnover
+from cartwright.plans import baskets, demand, recommendations, reconcile, sequences, sessions, turnover
 from cartwright.schemas import LANDED_CARTS
 from cartwright.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -131,3 +131,59 @@ def test_newest_valid_record_of_the_feed_counts(spark):
         (4, "users", datetime(2020, 1, 4), user % "cut" + "{")], "line_id long, source string, fetched_at timestamp, body string")
     records = reconcile.newest_records(reconcile.decode_payload_lines(lines), "users").collect()
     assert [(r.id, r["_record"].email) for r in records] == [(3, "new")]
+
+
+def test_recommended_items_are_new_to_the_customer(spark):
+    carts, products = (read_table(spark, sf_dir("sf0.001"), name) for name in ("carts", "products"))
+    known, bought = {r.id for r in products.collect()}, defaultdict(set)
+    for row in carts.where("userId IS NOT NULL").collect():
+        bought[row.userId].update(line.productId for line in row.products or [] if line.productId in known)
+    bought = {user: items for user, items in bought.items() if items}
+    candidates, lists = set().union(*bought.values()), defaultdict(list)
+    for row in recommendations.recommend_items(carts, products).orderBy("userid", "rank").collect():
+        lists[row.userid].append(row)
+    for user, items in bought.items():
+        own = lists.pop(user, [])
+        assert len(own) == min(10, len(candidates - items)) == len({r.product_id for r in own} & (candidates - items))
+        assert [r["rank"] for r in own] == list(range(1, len(own) + 1))
+        assert [r.score for r in own] == sorted((r.score for r in own), reverse=True)
+    assert not lists
+    assert recommendations.recommend_items(carts.limit(0), products).count() == 0
+
+
+def test_recommendations_follow_what_similar_customers_bought(spark):
+    # Two made-up circles of customers, each with its own five items; everyone lacks one of theirs.
+    rows = [(user, user, f"2020-01-0{1 + user % 9}T10:00:00Z", [i + 100 * (user % 2) for i in range(5) if i != user // 2 % 5])
+            for user in range(40)]
+    items = spark.createDataFrame([(i + 100 * side,) for i in range(5) for side in (0, 1)], "id long")
+    best = recommendations.recommend_items(cart_table(spark, rows), items, k=1).collect()
+    assert {r.userid: r.product_id for r in best} == {user: user // 2 % 5 + 100 * (user % 2) for user in range(40)}
+    last = [(100 + user, user, "2020-02-01T10:00:00Z", [user // 2 % 5 + 100 * (user % 2)]) for user in range(4)]
+    hits = recommendations.recommendation_hits(cart_table(spark, rows[:4] + last + [
+        (200 + i, 200 + i, "2020-01-01T10:00:00Z", list(range(100 * (i % 2), 100 * (i % 2) + 5))) for i in range(20)]), items, k=1)
+    assert (hits.first().customers, hits.first().new_items, hits.first().hits) == (4, 4, 4)
+
+
+def test_demand_is_forecast_from_the_weeks_before(spark):
+    start, rows = date(2020, 1, 6), []
+    for day in range(84):  # item 1 sells on Mondays, item 2 sold once long ago, item 3 is new
+        items = [1] * (day % 7 == 0) + [2] * (day == 1) + [3] * (day > 70)
+        rows.append((day, 1, f"{start + timedelta(days=day)}T10:00:00Z", items))
+    got = {(r.product_id, r.day): r for r in demand.forecast_item_demand(cart_table(spark, rows)).collect()}
+    assert {item for item, _ in got} == {1, 2} and len(got) == 2 * 56
+    for (item, day), row in got.items():
+        past, monday = day < start + timedelta(days=84), day.weekday() == 0
+        assert row.actual_units == (int(item == 1 and monday) if past else None)
+        if past:  # of the shop's nine sales before, eight were on Mondays and one on a Tuesday
+            assert row.forecast_units == pytest.approx((item == 1) * {0: 8 / 9, 1: 1 / 9}.get(day.weekday(), 0))
+    assert demand.forecast_item_demand(cart_table(spark, rows).limit(0)).count() == 0
+
+
+def test_demand_forecasts_are_about_as_good_as_recent_means(spark):
+    carts = read_table(spark, sf_dir("sf0.01"), "carts")
+    rows = [r for r in demand.forecast_item_demand(carts).collect() if r.actual_units is not None]
+    first, recent = min(r.day for r in rows), Counter()
+    for r in demand.daily_units(carts).collect():
+        recent[r.product_id] += r.units if first - timedelta(days=28) <= r.day < first else 0
+    plain = sum((recent[r.product_id] / 28 - r.actual_units) ** 2 for r in rows)
+    assert sum((r.forecast_units - r.actual_units) ** 2 for r in rows) < 1.1 * plain
