@@ -41,10 +41,12 @@ def unpack(data: bytes, dtype) -> np.ndarray:
     return np.cumsum(steps, dtype=dtype)
 
 
-def store_blocks(documents: DataFrame, job: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def store_blocks(documents: DataFrame, job: str, block_bytes: int = BLOCK_BYTES,
+                 index: Callable[[list[bytes]], bytes] | None = None) -> DataFrame:
     """Pack (doc_id, text) into rows (block, payload) of about ``block_bytes`` and store them.
 
-    A text is never split; null texts count as empty, null ids as the smallest id.
+    A text is never split; null texts count as empty, null ids as the smallest id. With ``index``, a column
+    of this name has what the function makes of a block's texts, for passes that need it again.
     """
     rows = documents.select(id_order().alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -54,7 +56,9 @@ def store_blocks(documents: DataFrame, job: str, block_bytes: int = BLOCK_BYTES)
         with pa.ipc.new_stream(sink, parts[0].schema, options=options) as writer:
             for part in parts:
                 writer.write_batch(part)
-        return pa.record_batch({"payload": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+        payload = sink.getvalue().to_pybytes()
+        extra = {"index": pa.array([index(open_block(payload)[1])], pa.binary())} if index else {}
+        return pa.record_batch({"payload": pa.array([payload], pa.binary())} | extra)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -71,8 +75,8 @@ def store_blocks(documents: DataFrame, job: str, block_bytes: int = BLOCK_BYTES)
         if parts:
             yield seal(parts)
 
-    packed = rows.mapInArrow(fill, "payload binary")
-    return stored(packed.select(F.monotonically_increasing_id().alias("block"), "payload"), job)
+    packed = rows.mapInArrow(fill, "payload binary, index binary" if index else "payload binary")
+    return stored(packed.select(F.monotonically_increasing_id().alias("block"), "*"), job)
 
 
 def open_block(payload: bytes) -> tuple[np.ndarray, list[bytes]]:

@@ -44,32 +44,41 @@ ODD = np.uint64(1)  # anchors are even; the last bit marks crowded ones
 SEPARATOR, SHIFT = 1, 2  # UTF-8 has no bytes above 0xF4, so shifted bytes still fit
 
 
-def stretches(ids: np.ndarray, texts: list[bytes], length: int, anchor: int) -> dict:
-    """The block's text as stretches of string starts that share an anchor."""
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+def laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in a row with a line break behind each, and where each begins and how long it is."""
     sizes = np.array([len(t) for t in texts], np.int64)
-    begins = np.cumsum(np.r_[0, sizes[:-1] + 1]) if len(sizes) else sizes
+    return np.frombuffer(b"\n".join(texts) + b"\n", np.uint8), np.cumsum(sizes + 1) - sizes - 1, sizes
+
+
+def find_stretches(texts: list[bytes], length: int, anchor: int) -> bytes:
+    """Stretches of string starts that share an anchor: their start, number of starts and way to the anchor."""
+    data, begins, sizes = laid_out(texts)
     strings = np.maximum(sizes - length + 1, 0)
-    starts = np.repeat(begins - np.r_[0, np.cumsum(strings)[:-1]], strings) + np.arange(strings.sum())
-    out = {"data": data, "begins": begins, "sizes": sizes}
+    starts = np.repeat(begins - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
     if not len(starts):
-        return out | {"start": starts, "count": starts, "doc": starts,
-                      "anchor": np.empty(0, np.uint64), "key": np.empty(0, np.uint64)}
-    sums = prefix_sums(data)
+        return pack(np.empty(0, np.int32))
     pieces = np.arange(len(data) - anchor + 1)
-    hashes = span_hashes(data, pieces, pieces + anchor, sums) & ~ODD
     bits = np.uint64((1 << len(data).bit_length()) - 1)
-    least, have, width = (hashes & ~bits) | pieces.astype(np.uint64), 1, length - anchor + 1
+    least = (span_hashes(data, pieces, pieces + anchor) & ~bits) | pieces.astype(np.uint64)
+    have, width = 1, length - anchor + 1
     while have < width:
         step = min(have, width - have)
         least, have = np.minimum(least[:-step], least[step:]), have + step
     at = (least[starts] & bits).astype(np.int64)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     count = np.diff(np.r_[first, len(at)])
-    start = starts[first]
-    return out | {"start": start, "count": count, "anchor": hashes[at[first]],
-                  "doc": np.searchsorted(begins, start, side="right") - 1,
-                  "key": span_hashes(data, start, start + count + length - 1, sums)}
+    return pack(np.concatenate([starts[first], count, at[first] - starts[first]]).astype(np.int32))
+
+
+def stretches(texts: list[bytes], found: bytes, length: int, anchor: int) -> dict:
+    """The block's text and its stretches, found by find_stretches, with hashes of anchors and of whole stretches."""
+    data, begins, sizes = laid_out(texts)
+    start, count, way = unpack(found, np.int32).astype(np.int64).reshape(3, -1)
+    sums = prefix_sums(data)
+    return {"data": data, "begins": begins, "sizes": sizes, "start": start, "count": count,
+            "anchor": span_hashes(data, start + way, start + way + anchor, sums) & ~ODD,
+            "doc": np.searchsorted(begins, start, side="right") - 1,
+            "key": span_hashes(data, start, start + count + length - 1, sums)}
 
 
 def anchor_counts(found: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -181,17 +190,17 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
     inside a character). Null texts count as empty; a null id comes before all others and stays
     null. Columns other than doc_id and text are ignored.
     """
-    blocks = store_blocks(documents, "exact_dedup", block_bytes)
+    blocks = store_blocks(documents, "exact_dedup", block_bytes, lambda texts: find_stretches(texts, length, anchor))
     shards = shards_of(blocks)
 
-    def anchors(block, payload):
-        return key_packets(block, *anchor_counts(stretches(*open_block(payload), length, anchor)), shards)
+    def anchors(block, payload, index):
+        return key_packets(block, *anchor_counts(stretches(open_block(payload)[1], index, length, anchor)), shards)
 
     shared = stored(answer_keys(dealt(per_block(blocks, anchors, PACKET), shards), earlier=False, crowd=crowd), "exact_dedup")
 
-    def send(block, payload, known):
+    def send(block, payload, index, known):
         ids, texts = open_block(payload)
-        found = stretches(ids, texts, length, anchor)
+        found = stretches(texts, index, length, anchor)
         keys, counts = np.unique(found["anchor"], return_counts=True)
         known = answered_keys(known)
         alive = contains(known & ~ODD, found["anchor"])
@@ -255,9 +264,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
         sort_shard, "block long, keys binary, begins binary, ends binary")
     runs = runs.selectExpr("block", "struct(keys, begins, ends) AS answer")
 
-    def cut(block, payload, known):
+    def cut(block, payload, index, known):
         ids, texts = open_block(payload)
-        found = stretches(ids, texts, length, anchor)
+        found = stretches(texts, index, length, anchor)
         data, start = found["data"], found["start"]
         covered = np.zeros(len(data) + 1, np.int32)
         if len(start):

@@ -12,8 +12,8 @@ import xxhash
 
 from cartwright.llm import suffix_array
 from cartwright.llm.blocks import unpack
-from cartwright.llm.exact_dedup import (PART, QUEUED, anchor_counts, remove_repeated_strings, sorting_parts, stretches,
-                                        string_packets)
+from cartwright.llm.exact_dedup import (PART, QUEUED, anchor_counts, find_stretches, remove_repeated_strings,
+                                        sorting_parts, stretches, string_packets)
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.substring_dedup import level_lengths, remove_repeats
 from tests.llm.texts import documents, odd_rows, prose, with_repeats
@@ -82,7 +82,7 @@ def test_strings_of_one_anchor_spread_over_shards():
     line = "a short line that stands in many different surroundings"
     texts = [f"{prose(i, 9)} {line} {prose(100 + i, 9)}".encode() for i in range(200)]
     ids = np.arange(len(texts))
-    found = stretches(ids, texts, 100, 32)
+    found = stretches(texts, find_stretches(texts, 100, 32), 100, 32)
     anchors, counts = anchor_counts(found)
     part = np.flatnonzero(found["anchor"] == anchors[counts.argmax()])
     sizes = [len(unpack(row[2], np.uint64)) for row in string_packets(found, ids, part, 100, 8)]
