@@ -72,7 +72,7 @@ class Aligner:
         alphabet, self.a_bytes = byte_alphabet(), {}
         for token, i in self.a.get_vocab(with_added_tokens=False).items():
             if all(c in alphabet for c in token):
-                self.a_bytes[i] = bytes(alphabet[c] for c in token)
+                self.a_bytes[i] = bytes([alphabet[c] for c in token])
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace(BLANK, " ").encode()
                         for i, n in enumerate(names)]
@@ -90,8 +90,9 @@ class Aligner:
         groups = align(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
         # Every token has bytes, so of each group only the last tokens end together.
         links = array("Q", [(left[-1] << 32) + right[-1] for left, right in groups])
-        name = self.written.__getitem__
-        written = ";".join([",".join(map(name, left)) + "|" + ",".join(map(name, right)) for left, right in groups])
+        name = self.written
+        written = ";".join([(name[left[0]] if len(left) == 1 else ",".join([name[i] for i in left])) + "|" + (
+            name[right[0]] if len(right) == 1 else ",".join([name[i] for i in right])) for left, right in groups])
         return len(a), len(b), len(groups), written, links.tobytes()
 
     def align_texts(self, texts: list[str]) -> list[tuple]:
