@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from cartwright.plans import carts as cart_reports
 from cartwright.plans import (
-    accounts, baskets, catalog, cube, customers, demand, ingest, model, prices, quality, recommendations, reconcile, sales,
-    segments, sequences, sessions, trends, turnover,
+    accounts, baskets, catalog, cube, customers, demand, ingest, item_days, model, prices, quality, recommendations, reconcile,
+    sales, segments, sequences, sessions, trends, turnover,
 )
 from cartwright.schemas import TABLES, TableDef
 from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
@@ -25,6 +25,7 @@ from cartwright.sources import staged as staged_source
 from cartwright.sources.staged import write_csv
 from cartwright.sources.tables import read_table
 from cartwright.streaming import carts as cart_stream
+from cartwright.streaming import lapses
 from cartwright.streaming import payloads as payload_stream
 from cartwright.streaming import prices as price_stream
 from cartwright.streaming import runner
@@ -435,6 +436,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     return ingest.daily_refresh(spark, landed, f"{target or run_folder(spark, 'refresh')}/", loaded_at)
 
 
+def refresh_item_day_totals(spark: SparkSession, data_dir: str, target: str | None = None, days: int = 90) -> DataFrame:
+    """Carts and units of each item and day, from the carts that landed since the last run into ``target``.
+
+    A backlog is taken in runs of ``days`` landing days.
+    """
+    folder = target or run_folder(spark, "item_days")
+    item_days.catch_up(read_table(spark, data_dir, "carts"), folder, days)
+    return item_days.item_day_totals(spark, folder)
+
+
 def build_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star model's tables; returns the sales."""
     return model.build_sales_model(spark, *_tables(spark, data_dir, "carts", "products", "users"),
@@ -530,3 +541,10 @@ def stream_carts_after_price_delivery(spark: SparkSession, data_dir: str, target
                                   "payload_lines.parquet")
     price_stream.carts_after_price_delivery(lines, _cart_stream(spark, data_dir), out)
     return price_stream.read_matches(spark, out)
+
+
+def stream_lapsed_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """An alert for each customer who buys nothing for 90 days, given as soon as the feed gets that far."""
+    out = target or run_folder(spark, "stream_lapsed_customers")
+    lapses.lapsed_customers(_cart_stream(spark, data_dir), out)
+    return lapses.read_alerts(spark, out)

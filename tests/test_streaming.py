@@ -12,6 +12,7 @@ import pytest
 
 from cartwright.sources.tables import read_table
 from cartwright.streaming import carts as cart_stream
+from cartwright.streaming import lapses
 from cartwright.streaming import payloads as payload_stream
 from cartwright.streaming.runner import landing_stream
 from tests.conftest import normalize, sf_dir
@@ -26,6 +27,7 @@ def _land(folder: str, table: str, scale: str, pieces: int) -> list[str]:
     for i in range(pieces):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(order.slice(i * size, size), path)
+        os.utime(path, (1_600_000_000 + i,) * 2)  # streams take files in this order
         files.append(path)
     return files
 
@@ -39,6 +41,7 @@ CASES = {
     "dedup": (cart_stream.dedup_carts, cart_stream.read_ingested),
     "ingest": (cart_stream.ingest_carts, cart_stream.read_ingested),
     "hourly": (cart_stream.hourly_cart_counts, cart_stream.read_hourly),
+    "lapses": (lapses.lapsed_customers, lapses.read_alerts),
     "units": (cart_stream.running_product_units, cart_stream.read_product_units),
 }
 
@@ -55,10 +58,10 @@ def test_restart_and_batching_do_not_change_results(spark, case):
     staged, landing, out = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
     files = _land(staged, "carts", scale, 6)
     for path in files[:3]:
-        shutil.copy(path, landing)
+        shutil.copy2(path, landing)
     start(_stream(spark, landing, "carts", scale), out)
     for path in files[3:]:
-        shutil.copy(path, landing)
+        shutil.copy2(path, landing)
     start(_stream(spark, landing, "carts", scale), out)
     assert normalize(read(spark, out).collect()) == expected
     start(_stream(spark, landing, "carts", scale), out)
@@ -108,7 +111,7 @@ def test_carts_follow_price_deliveries_however_the_feeds_are_split(spark):
         prices.carts_after_price_delivery(_stream(spark, lines, "payload_lines", scale), _stream(spark, carts, "carts", scale), out)
 
     for path in files:  # the job stops and starts again between them
-        shutil.copy(path, carts)
+        shutil.copy2(path, carts)
         run()
     run()
     got = prices.read_matches(spark, out).collect()
