@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.tables import stored
 
 BLANK = "▁"
-REMEMBERED = 300_000  # stretches kept by a worker
+REMEMBERED = 450_000  # stretches kept by a worker, about 200 MB; beyond it those needed only once go
 LONG = 64  # characters of a stretch up to which it is remembered
 MERGED = 4 << 20  # links that a task gathers before it counts them
 PAIR = np.uint64(1 << 32)  # a link is the first vocabulary's id times this plus the second's
@@ -80,6 +80,7 @@ class Aligner:
             raise ValueError("the model has pieces that run over the start of a word")
         self.written = [str(i) for i in range(max(len(names), *self.a_bytes) + 1)]
         self.known: dict[str, tuple | None] = {}
+        self.again: set[str] = set()  # known ones that later texts needed too
 
     def align_stretch(self, stretch: str, a: list[int], b: list[int]) -> tuple | None:
         """Token and group counts, the written groups and the links; None if the bytes differ."""
@@ -98,10 +99,11 @@ class Aligner:
     def align_texts(self, texts: list[str]) -> list[tuple]:
         """For each text its token and group counts, the digest of its groups and its links."""
         cut = [STRETCH.findall(" " + text) if text else [] for text in texts]
-        new = set().union(*cut)
+        needed = set().union(*cut)
+        new = list(needed.difference(self.known))
+        self.again |= needed.intersection(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        new = list(new.difference(self.known))
+            self.known, self.again = {s: self.known[s] for s in self.again}, set()
         found = dict(zip(new, map(self.align_stretch, new, (e.ids for e in self.a.encode_batch_fast(
             new, add_special_tokens=False)), self.b.encode([s[1:] for s in new], num_threads=1))))
         self.known.update(found)

@@ -74,3 +74,12 @@ def test_odd_rows_and_empty_tables(spark, aligner):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected(aligner, rows)))
     assert alignment_support(odd_rows(spark), *FILES).count() == 13
     assert alignment_support(odd.limit(0), *FILES).count() == 0
+
+
+def test_forgotten_stretches_are_aligned_again(aligner, monkeypatch):
+    texts = [prose(i % 7, 40) for i in range(40)]
+    expected = aligner.align_texts(texts)
+    monkeypatch.setattr("cartwright.llm.alignment.REMEMBERED", 60)
+    fresh = Aligner(*FILES)
+    assert [fresh.align_texts([text])[0] for text in texts] == expected
+    assert len(fresh.known) < 200
