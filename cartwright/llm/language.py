@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 300  # labelled texts read for each language
 DICTIONARY_BYTES = 64 << 10
+HASHES = 1 << 40
 PIECE = 4096  # texts are compressed in pieces, so that the dictionary counts in long texts too
 MARGIN = 0.01
 UNKNOWN = "und"
@@ -27,20 +28,24 @@ def language_dictionaries(labelled: DataFrame, rows: int = SAMPLE_ROWS,
     """A raw dictionary of at most ``size`` bytes for each lang of the labelled texts.
 
     It is made of equal shares of at most ``rows`` texts per language, chosen by a hash of doc_id:
-    a bounded sample, as the dictionary's size is bounded too. Rows with a null text or lang teach
-    nothing.
+    a bounded sample, as the dictionary's size is bounded too. With fewer texts the shares are longer.
+    Rows with a null text or lang teach nothing.
     """
     from pyspark.sql import Window
 
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
-        "lang", F.substring("text", 1, 4 * size // rows).alias("text"),
-        F.xxhash64("doc_id").alias("at"))
-    chosen = known.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text")))
-    texts: dict[str, list[bytes]] = {}
-    for row in chosen.where(F.col("n") <= rows).orderBy("lang", "n").toLocalIterator():
-        texts.setdefault(row["lang"], []).append(row["text"].lower().encode())
-    return {lang: b"\n".join(t[:max(size // len(found), 1)] for t in found)[:size]
-            for lang, found in texts.items()}
+        "lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)).alias("at"))
+    # One row per language, like the dictionaries that every task gets.
+    texts = F.broadcast(known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
+    # The least hashes of a language lie below this bound, so only about twice as many rows as needed are ranked.
+    near = known.join(texts, "lang").where(F.col("at") / HASHES * F.col("texts") < 2 * rows + 50)
+    share = F.ceil(size / F.least("texts", F.lit(rows))).cast("int")
+    chosen = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text"))).where(
+        F.col("n") <= rows).select("lang", "n", F.substring("text", F.lit(1), share).alias("text"))
+    found: dict[str, list[bytes]] = {}
+    for row in chosen.orderBy("lang", "n").collect():
+        found.setdefault(row["lang"], []).append(row["text"].lower().encode())
+    return {lang: b"\n".join(t[:max(size // len(parts), 1)] for t in parts)[:size] for lang, parts in found.items()}
 
 
 def predict_language(text: Column | str, dictionaries: dict[str, bytes], margin: float = MARGIN) -> Column:
