@@ -13,18 +13,23 @@ def standard_name(name: str) -> str:
     return re.sub(r"[^\w]", "", name.strip().lower().replace(" ", "_"))
 
 
-def standardize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column by ``standard_name``; an empty or colliding name is an error."""
-    names = [standard_name(c) for c in df.columns]
-    empty = [c for c, n in zip(df.columns, names) if not n]
+def standard_names(columns: list[str]) -> list[str]:
+    """Every name by ``standard_name``; an empty or colliding one is an error."""
+    names = [standard_name(c) for c in columns]
+    empty = [c for c, n in zip(columns, names) if not n]
     if empty:
         raise ValueError(f"column names become empty when standardized: {empty}")
     seen: dict[str, str] = {}
-    for original, new in zip(df.columns, names):
+    for original, new in zip(columns, names):
         if new in seen:
             raise ValueError(f"columns {seen[new]!r} and {original!r} both become {new!r}")
         seen[new] = original
-    return df.toDF(*names)
+    return names
+
+
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column by ``standard_names``."""
+    return df.toDF(*standard_names(df.columns))
 
 
 def drop_repeated_rows(df: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cartwright.session import cut_lineage
 
+TASK_EDGES = 1_000_000
+
 
 def _normalized(edges: DataFrame) -> DataFrame:
     """Undirected edges as (src, dst) with src > dst, without self loops or repeats."""
@@ -25,20 +27,40 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _least(edges: DataFrame) -> DataFrame:
+    """The least neighbour ``_m`` of each src, and its number of edges."""
+    return edges.groupBy("src").agg(F.min("dst").alias("_m"), F.count(F.lit(1)).alias("_edges"))
+
+
+def _beside_least(edges: DataFrame, least: DataFrame, crowded: bool, task_edges: int) -> DataFrame:
+    """Edges with the ``_m`` of their src.
+
+    The centre of a giant component has an edge to each of its nodes. Where ``crowded`` says that a node can have
+    more than ``task_edges``, the edges of such nodes are dealt over as many tasks as they fill. The list of these
+    nodes can be sent everywhere: it has at most one for every ``task_edges`` edges.
+    """
+    if not crowded:
+        return edges.join(least.select("src", "_m"), "src")
+    parts = F.ceil(F.col("_edges") / task_edges).cast("int")
+    centres = least.where(F.col("_edges") > task_edges).select("src", parts.alias("_parts"))
+    dealt = edges.join(F.broadcast(centres), "src", "left").select(
+        "src", "dst", F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1))).cast("int").alias("_part"))
+    spread = least.select("src", "_m", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    return dealt.join(spread, ["src", "_part"]).select("src", "dst", "_m")
+
+
+def _large_star(edges: DataFrame, crowded: bool = False, task_edges: int = TASK_EDGES) -> DataFrame:
     """Link every larger neighbour of u to the least node of u's closed neighbourhood."""
     both = _both_ways(edges)
-    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
-    linked = both.join(least, "src").where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    return _normalized(linked)
+    linked = _beside_least(both, _least(both), crowded, task_edges).where(F.col("dst") > F.col("src"))
+    return _normalized(linked.select(F.col("dst").alias("src"), F.least("_m", "src").alias("dst")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, crowded: bool = False, task_edges: int = TASK_EDGES) -> DataFrame:
     """Link u and each of its smaller neighbours to the least of them."""
-    least = edges.groupBy("src").agg(F.min("dst").alias("_m"))
-    joined = edges.join(least, "src")
-    to_least = joined.select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    least = _least(edges)
+    to_least = _beside_least(edges, least, crowded, task_edges).select(
+        F.col("dst").alias("src"), F.col("_m").alias("dst"))
     self_link = least.select(F.col("src"), F.col("_m").alias("dst"))
     return _normalized(to_least.unionByName(self_link))
 
@@ -49,17 +71,18 @@ def _checksum(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(code), F.sum(code % (1 << 31))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Label each node with the least node of its component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns of the same type.
     Returns (node, component). Nodes without edges are their own component. Rounds go on until
-    one leaves the edges unchanged.
+    one leaves the edges unchanged. No task gets more than about ``task_edges`` edges of one node.
     """
     current = cut_lineage(_normalized(edges))
     seen, found = None, _checksum(current)
     while found[0] and found != seen:
-        current = cut_lineage(_small_star(_large_star(current)))
+        crowded = found[0] > task_edges
+        current = cut_lineage(_small_star(_large_star(current, crowded, task_edges), crowded, task_edges))
         seen, found = found, _checksum(current)
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return nodes.join(labels, nodes["node"] == labels["src"], "left").select(

@@ -17,22 +17,24 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cartwright.operators.clean import clean_dataset, cleaning_stats, standardize_columns
+from cartwright.operators.clean import clean_dataset, cleaning_stats, standard_names, standardize_columns
 from cartwright.operators.conform import conform_rows
 from cartwright.operators.flatten import flatten_records
 from cartwright.plans import quality
 from cartwright.schemas import HIDDEN_COLUMNS, TABLES, TableDef
-from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, scoped_conf
+from cartwright.session import LOAD_PLANNING, cut_lineage, ensure_checkpoint_dir, join_path, run_folder, scoped_conf
 from cartwright.sources.publish import point_table, table_replace
 from cartwright.sources.staged import bind_staged, read_raw_csv, read_staged_files, split_records, write_csv
 
 DATASETS = ("products", "users", "carts")
+PUBLISHED_AT_ONCE = 8
 
 
 def load_time() -> datetime:
@@ -89,22 +91,36 @@ def clean_csv_folder(staged: DataFrame, prefix: str) -> DataFrame:
     """Clean every staged file on its own and publish it under ``<prefix>cleaned/``; counts per file.
 
     Files and their columns are taken from the data: record 0 holds a file's column names. Names that
-    become empty or equal by cleaning are an error, raised before anything is written.
+    become empty or equal by cleaning are an error, raised before anything is written. All files are
+    cleaned together in one pass over the records; each is then published from its own part of the result.
     """
-    headers = staged.where("record_no = 0").select("file", F.col("record").cast("string")).orderBy("file")
-    raw = {}
-    for name, header in map(tuple, headers.toLocalIterator()):
-        columns = next(csv.reader(io.StringIO(header, newline=""), skipinitialspace=True))
-        records = split_records(staged.where(F.col("file") == name), len(columns))
-        raw[name] = records.select(*[F.col("fields")[i] for i in range(len(columns))]).toDF(*columns)
-        standardize_columns(raw[name])
-    counts = staged.sparkSession.createDataFrame(
-        [], "file string, rows_in long, repeats_removed long, empty_removed long, rows_out long, column_names string")
-    for name, df in raw.items():
-        named = cut_lineage(standardize_columns(df))
-        write_csv(clean_dataset(named), f"{prefix}cleaned/{name}")
-        counts = counts.union(cleaning_stats(name, named, named.columns))
-    return counts
+    spark = staged.sparkSession
+    headers = staged.where("record_no = 0").select("file", F.col("record").cast("string")).orderBy("file").collect()
+    columns = {name: standard_names(next(csv.reader(io.StringIO(header, newline=""), skipinitialspace=True)))
+               for name, header in headers}
+    files = spark.createDataFrame(
+        [(name, number, len(names), ",".join(names)) for number, (name, names) in enumerate(columns.items())],
+        "file string, number int, width int, column_names string")
+    records = split_records(staged, max(map(len, columns.values()), default=1)).join(files, "file").select(
+        "number", F.slice("fields", 1, F.col("width")).alias("fields"))
+    folder = run_folder(spark, "cleaned_records")
+    records.groupBy("number", "fields").agg(F.count(F.lit(1)).alias("copies")).select(
+        "*", F.exists("fields", lambda value: value.isNotNull()).alias("filled")).write.partitionBy(
+        "number").parquet(folder)
+    rows = spark.read.schema("fields array<string>, copies long, filled boolean, number int").parquet(folder)
+
+    def publish(number: int, name: str) -> None:
+        mine = rows.where((F.col("number") == number) & F.col("filled"))
+        write_csv(mine.select(*[F.col("fields")[i].alias(c) for i, c in enumerate(columns[name])]),
+                  f"{prefix}cleaned/{name}")
+
+    with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
+        list(pool.map(publish, range(len(columns)), columns))
+    counts = rows.groupBy("number").agg(
+        F.sum("copies").alias("rows_in"), F.sum(F.col("copies") - 1).alias("repeats_removed"),
+        F.count_if(~F.col("filled")).alias("empty_removed"), F.count_if("filled").alias("rows_out"))
+    return files.join(counts, "number", "left").na.fill(0).select(
+        "file", "rows_in", "repeats_removed", "empty_removed", "rows_out", "column_names")
 
 
 # Resumable refresh.
