@@ -1,11 +1,11 @@
 """Near-duplicate texts by SimHash fingerprints that differ in few bits.
 
 Fingerprints are compared through an inverted index over byte positions. With at most d differing
-bits, at least 8 - d of a fingerprint's 8 bytes stay equal in place. A pair's tally of shared
-positional bytes reaches that minimum exactly where the pair meets in the posting list of some
-8 - d positions together, so those lists hold every candidate and no pair below the minimum is
-ever formed, as it would be from the long lists of single bytes. Candidates are verified on all
-bits.
+bits, at least 8 - d of a fingerprint's 8 bytes stay equal in place. Pairs meet in posting lists of
+one byte position fewer than that minimum, taken together, since lists of single bytes would hold
+nearly all pairs. A few such lists reach every pair with enough shared bytes. There each pair's
+shared positional bytes are tallied, pairs below the minimum are dropped and the others are verified
+on all bits.
 """
 
 from __future__ import annotations
@@ -57,6 +57,21 @@ def fingerprints(documents: DataFrame, shingle: int = 4, ids: tuple[str, ...] =
     return rows.mapInArrow(run, ", ".join(f"{name} long" for name in (*ids, "fingerprint")))
 
 
+def posting_positions(shared: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions of which any ``shared`` equal bytes of 8 hold at least one whole.
+
+    Each has one position fewer than ``shared``. The set that serves most of the open cases is taken next,
+    so 20 or a few more sets do for four shared bytes instead of all 56.
+    """
+    size = shared - 1 if shared > 1 else shared
+    missed, chosen = {frozenset(c) for c in combinations(range(8), shared)}, []
+    while missed:
+        best = max(combinations(range(8), size), key=lambda places: sum(case.issuperset(places) for case in missed))
+        chosen.append(best)
+        missed = {case for case in missed if not case.issuperset(best)}
+    return chosen
+
+
 def links(marks: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links (src, dst) between distinct fingerprints at most ``max_distance`` bits apart.
 
@@ -65,7 +80,7 @@ def links(marks: DataFrame, max_distance: int = 4) -> DataFrame:
     than the list is long.
     """
     code = F.col("fingerprint")
-    lists = [sum(0xFF << 8 * i for i in places) for places in combinations(range(8), 8 - max_distance)]
+    lists = [sum(0xFF << 8 * i for i in places) for places in posting_positions(max(8 - max_distance, 0))]
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in lists])
     posted = marks.select("node", "fingerprint", F.posexplode(masks).alias("list", "mask")).select(
         "node", "fingerprint", F.xxhash64("list", code.bitwiseAND(F.col("mask"))).alias("posting"))
@@ -85,13 +100,19 @@ def links(marks: DataFrame, max_distance: int = 4) -> DataFrame:
     return ranked.mapInArrow(meet, "src long, dst long")
 
 
+def shared_bytes(differing: np.ndarray) -> np.ndarray:
+    """How many of the 8 bytes are equal, from the differing bits of each pair."""
+    for shift in (4, 2, 1):
+        differing = differing | differing >> np.uint64(shift)
+    return 8 - np.bitwise_count(differing & np.uint64(0x0101010101010101))
+
+
 def forest(nodes: np.ndarray, marks: np.ndarray, postings: np.ndarray, max_distance: int):
     """Verified links that span the components of each posting list, lists lying in a row."""
-    root = list(range(len(nodes)))
+    root = np.arange(len(nodes))
 
     def find(i: int) -> int:
         while root[i] != i:
-            root[i] = root[root[i]]
             i = root[i]
         return i
 
@@ -100,12 +121,18 @@ def forest(nodes: np.ndarray, marks: np.ndarray, postings: np.ndarray, max_dista
     while len(left):
         left = left[left + step < len(nodes)]
         left = left[postings[left] == postings[left + step]]
-        near = left[np.bitwise_count(marks[left] ^ marks[left + step]) <= max_distance]
+        differing = marks[left] ^ marks[left + step]
+        enough = shared_bytes(differing) >= 8 - max_distance
+        near = left[enough][np.bitwise_count(differing[enough]) <= max_distance]
+        near = near[root[near] != root[near + step]]
         for i in near.tolist():
             a, b = find(i), find(i + step)
             if a != b:
                 root[b] = a
                 out.append((i, i + step))
+        # Every row points at its root again, so the next step passes over pairs that are joined.
+        while len(near) and (root[root] != root).any():
+            root = root[root]
         step += 1
     pairs = np.array(out, np.int64).reshape(-1, 2)
     return pa.record_batch({"src": nodes[pairs[:, 0]], "dst": nodes[pairs[:, 1]]})

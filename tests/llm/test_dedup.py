@@ -14,7 +14,7 @@ from cartwright.llm import suffix_array
 from cartwright.llm.blocks import unpack
 from cartwright.llm.exact_dedup import (PART, QUEUED, anchor_counts, find_stretches, remove_repeated_strings,
                                         sorting_parts, stretches, string_packets)
-from cartwright.llm.simhash import near_duplicate_groups
+from cartwright.llm.simhash import links, near_duplicate_groups, posting_positions, shared_bytes
 from cartwright.llm.substring_dedup import level_lengths, remove_repeats
 from tests.llm.texts import documents, odd_rows, prose, with_repeats
 
@@ -136,6 +136,43 @@ def test_near_duplicates_are_grouped(spark):
     assert len(set(group.values())) < len(group)
 
 
+@pytest.mark.parametrize("shared", range(9))
+def test_some_posting_list_holds_every_pair_with_enough_shared_bytes(shared):
+    lists = [set(places) for places in posting_positions(shared)]
+    assert all(any(places <= set(case) for places in lists) for case in combinations(range(8), shared))
+
+
+@pytest.mark.parametrize("distance", [0, 3, 4, 6])
+def test_fingerprint_links_join_what_is_close(spark, distance):
+    pick = np.random.default_rng(distance)
+    marks = pick.integers(-2 ** 63, 2 ** 63 - 1, 40).tolist()
+    for mark in marks * 3:
+        flips = pick.choice(63, pick.integers(1, 8), replace=False)
+        marks.append(mark ^ sum(1 << int(b) for b in flips))
+    marks = sorted({*marks, 0, -1, 1})
+    rows = spark.createDataFrame([(m, m) for m in marks], "node long, fingerprint long")
+    got = [tuple(r) for r in links(rows, distance).collect()]
+    close = [(a, b) for a, b in combinations(marks, 2) if ((a ^ b) % 2 ** 64).bit_count() <= distance]
+    assert {tuple(sorted(pair)) for pair in got} <= set(close)
+
+    def groups(pairs):
+        group = {m: m for m in marks}
+        for _ in marks:
+            before = dict(group)
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+            if group == before:
+                return group
+        return group
+
+    assert groups(got) == groups(close)
+
+
+def test_shared_bytes_are_counted():
+    pairs = np.array([0, 1, 0x80, 0x0100_0000_0000_00FF, 2 ** 64 - 1, 0x8040_2010_0804_0201], np.uint64)
+    assert shared_bytes(pairs).tolist() == [8, 7, 7, 6, 0, 0]
+
+
 @pytest.mark.parametrize("operator", [remove_repeats, remove_repeated_strings, near_duplicate_groups])
 def test_odd_rows_and_empty_tables(spark, operator):
     odd = odd_rows(spark)
