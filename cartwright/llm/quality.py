@@ -7,6 +7,7 @@ in order of rejections per cost. Everything is built-in column functions.
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from cartwright.llm.tables import stored
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 1000
+SAMPLE_PARTS = 8
+FIRST_COPIES, MOST_COPIES = 4, 64  # how often a rule judges each row of the sample to be timed
 WINDOW = 8
 STRETCH = 1000  # words among which new ones are counted
 
@@ -94,19 +97,46 @@ def text_measures(documents: DataFrame, carry: list[str] | None = None) -> DataF
                          F.coalesce(covered, F.lit(0)).alias("n_repeat_words"))
 
 
+def rule_costs(rows: DataFrame, rules: dict[str, Column]) -> dict[str, float]:
+    """Seconds that each rule takes over the persisted ``rows``, without what any query takes.
+
+    One pass over a sample takes no longer than an empty query, so a rule judges each row many times: four
+    times as often until it takes twice as long as a query that only counts the rows, or ``MOST_COPIES``
+    times. Costs are rounded to powers of two, as repeated measurements differ by less.
+    """
+    def seconds(copies: int, result: Column) -> float:
+        query = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).agg(result)
+        query.first()
+        times = []
+        for _ in range(2):
+            begin = time.perf_counter()
+            query.first()
+            times.append(time.perf_counter() - begin)
+        return min(times)
+
+    empty, costs = {}, {}
+    for name, rule in rules.items():
+        copies = FIRST_COPIES
+        while True:
+            empty[copies] = empty.get(copies) or seconds(copies, F.count(F.lit(1)))
+            spent = seconds(copies, F.count_if(rule)) - empty[copies]
+            if spent > empty[copies] or copies >= MOST_COPIES:
+                break
+            copies *= 4
+        costs[name] = 2.0 ** round(math.log2(max(spent, empty[copies]) / copies))
+    return costs
+
+
 def rule_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
-    """Rule names by rejections per second on ``sample``, the most first."""
+    """Rule names by rejections per second on ``sample``, the most first; equal ones stay in order.
+
+    Rules that gain nearly the same can change places between runs, which costs next to nothing.
+    """
     rows = sample.persist()
     try:
-        total = rows.count()
-        gain = {}
-        for name, rule in rules.items():
-            query = rows.agg(F.count_if(rule))
-            rejected = query.first()[0]
-            begin = time.perf_counter()
-            query.first()
-            gain[name] = rejected / max(total, 1) / (time.perf_counter() - begin)
-        return sorted(rules, key=lambda name: -gain[name])
+        rejected = rows.agg(*[F.count_if(rule).alias(name) for name, rule in rules.items()]).first()
+        costs = rule_costs(rows, rules)
+        return sorted(rules, key=lambda name: -rejected[name] / costs[name])
     finally:
         rows.unpersist()
 
@@ -124,7 +154,8 @@ def judge_quality(documents: DataFrame, rules: dict[str, Column] | None = None,
     rules = quality_rules() if rules is None else rules
     measured = text_measures(documents, carry)
     share = min(1.0, sample_rows / max(documents.count(), 1))
-    order = rule_order(text_measures(documents.sample(share, seed=1)), rules)
+    # In few parts, or each timed query would start a task for every part of the table.
+    order = rule_order(text_measures(documents.sample(share, seed=1).repartition(SAMPLE_PARTS)), rules)
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     verdict = F.when(F.col("base_failed"), False)
     for name in order:

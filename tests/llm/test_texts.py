@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwright.llm import tokens
 from cartwright.llm.decontamination import find_test_items
 from cartwright.llm.language import language_dictionaries, predict_language
-from cartwright.llm.quality import judge_quality
+from cartwright.llm.quality import judge_quality, rule_order
 from cartwright.llm.secrets import BASE62, find_secrets, redact, secret_spans
 from tests.llm.texts import documents, odd_rows, prose, with_repeats
 
@@ -109,6 +109,15 @@ def test_secrets_are_redacted(spark):
     assert got == {1: ("a [secret] b", 1), 2: (None, 0), 3: ("[secret]!", 2), 4: ("", 0)}
 
 
+def test_rules_run_in_order_of_rejections_per_cost(spark):
+    texts = spark.range(400).select((F.col("id") % 10).alias("n"), F.repeat(F.lit("some words "), 400).alias("text"))
+    slow = F.length(F.regexp_replace("text", "[aeiou]+", "")) > 0
+    rules = {"slow and rare": slow & (F.col("n") == 0), "slow": slow & (F.col("n") < 5), "never": F.col("n") < 0,
+             "cheap": F.col("n") < 5}
+    for _ in range(3):
+        assert rule_order(texts, rules) == ["cheap", "slow", "slow and rare", "never"]
+
+
 def test_quality_measures(spark):
     texts = [prose(1, 60), "same line here\n" * 9 + "end", "one two three four five six seven eight " * 3, None,
              "", " \n ", prose(2, 25) + " # * $$ |", f"{prose(3, 30)}\n\n \n{prose(3, 30)}", "NO!! " * 30, "a b " * 4]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -86,6 +87,58 @@ def test_revisits_resolve_to_the_latest_earlier_response(spark, slice_seconds):
     assert (got[11].payload_digest, got[11].status) == ("d1", 200)
 
 
+def direct_revisits(records):
+    """Outcome and response of each revisit, by going through all records."""
+    def names(headers):
+        return {k.lower(): v for k, v in (headers or {}).items()}
+
+    found = {}
+    for number, url, kind, at, _, headers, _, *_ in records:
+        if kind != "revisit":
+            continue
+        full = [r for r in records if r[2] == "response" and r[4] == 200 and None not in (url, at, r[1], r[3])
+                and r[1].lower() == url.lower() and r[3] < at]
+        if not full:
+            found[number] = ("no_response", None, None)
+            continue
+        last = max(full, key=lambda r: (r[3], r[0]))
+        own, stored = names(headers), names(last[5])
+        shared = [k for k in ("etag", "last-modified") if k in own and k in stored]
+        if not shared:
+            found[number] = ("no_validator", None, None)
+        elif own[shared[0]].removeprefix("W/") != stored[shared[0]].removeprefix("W/"):
+            found[number] = ("changed", None, None)
+        else:
+            renewed = {k: v for k, v in own.items() if k in ("etag", "date", "vary")}
+            found[number] = ("resolved", last[0], stored | renewed)
+    return found
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_revisits_equal_a_direct_search(spark, seed):
+    pick, start = random.Random(seed), datetime(2024, 1, 1)
+
+    def headers():
+        all_ = {"ETag": pick.choice(["a", "W/a", "b"]), "Last-Modified": pick.choice("mn"), "Date": pick.choice("12"),
+                "Vary": "x", "Content-Type": pick.choice(["text/html", "text/plain"])}
+        return {k: v for k, v in all_.items() if pick.random() < 0.6} or None
+
+    rows = []
+    for number in range(500):
+        kind = pick.choice(["response", "revisit"])
+        at = None if pick.random() < 0.03 else start + timedelta(minutes=pick.randrange(400))
+        url = None if pick.random() < 0.03 else f"http://{pick.choice(['hot', 'hot', 'HOT', 'b', 'c'])}.example/x"
+        rows.append((number, url, kind, at, pick.choice([200, 200, 404]), headers(), f"d{number}", "p", "f"))
+    got = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.record_id: (r.outcome, r.refers_to, r.headers) for r in got} == direct_revisits(rows)
+    assert all(r.payload_digest == (None if r.refers_to is None else f"d{r.refers_to}") for r in got)
+    assert {r.outcome for r in got} == {"resolved", "changed", "no_validator", "no_response"}
+
+
+def test_no_revisits_in_an_empty_table(spark):
+    assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_canonical_urls(spark):
     urls = ["http://WWW.a.example:80/P?utm_source=x&b=1#top", "https://a.example/P?b=1&utm_medium=y", "a.example/P/?b=1"]
     rows = spark.createDataFrame([(u,) for u in [*urls, None]], "url string").select(canonical_url("url")).collect()
