@@ -6,10 +6,13 @@ import os
 import shutil
 import tempfile
 from collections import Counter
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cartwright import jobs
 from cartwright.sources.tables import read_table
 from cartwright.streaming import carts as cart_stream
 from cartwright.streaming import lapses
@@ -116,3 +119,44 @@ def test_carts_follow_price_deliveries_however_the_feeds_are_split(spark):
     run()
     got = prices.read_matches(spark, out).collect()
     assert normalize(got) == normalize(expected) != []
+
+
+FOLDER_JOBS = [
+    jobs.stream_cart_ingest,
+]
+
+
+@pytest.fixture(scope="module")
+def landed_both_ways():
+    """The same made-up tables as single files and as folders of two files."""
+    def at(day: int) -> datetime:
+        return datetime(2020, 1, 1) + timedelta(days=day)
+
+    line = pa.struct([("productId", pa.int64()), ("quantity", pa.int64())])
+    cart = pa.schema([("id", pa.int64()), ("userId", pa.int64()), ("date", pa.string()), ("products", pa.list_(line)),
+                      ("__v", pa.int64()), ("fetched_at", pa.timestamp("us"))])
+    price = '{"id": %d, "title": "Cup", "price": 2.5, "category": "home"}'
+    tables = {
+        "carts": pa.Table.from_pylist([
+            {"id": n, "userId": n % 3, "date": at(40 * n).isoformat() + "Z", "products": [{"productId": n % 2, "quantity": 2}],
+             "__v": 0, "fetched_at": at(40 * n)} for n in range(8)], cart),
+        "payload_lines": pa.table({
+            "line_id": range(8), "source": ["products"] * 8, "fetched_at": pa.array([at(40 * n) for n in range(8)], pa.timestamp("us")),
+            "body": [price % (n % 2) for n in range(8)]}),
+        "users": pa.table({"id": [0, 1]}),
+        "products": pa.table({"id": [0, 5]}),
+    }
+    files, folders = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for name, table in tables.items():
+        pq.write_table(table, f"{files}/{name}.parquet")
+        os.mkdir(f"{folders}/{name}.parquet")
+        half = table.num_rows // 2
+        for number, part in enumerate((table.slice(0, half), table.slice(half))):
+            pq.write_table(part, f"{folders}/{name}.parquet/part-{number}.parquet")
+    return files, folders
+
+
+@pytest.mark.parametrize("job", FOLDER_JOBS, ids=lambda job: job.__name__)
+def test_tables_can_be_files_or_folders(spark, landed_both_ways, job):
+    from_files, from_folders = (normalize(job(spark, path).collect()) for path in landed_both_ways)
+    assert from_files and from_folders == from_files
