@@ -124,6 +124,7 @@ def test_carts_follow_price_deliveries_however_the_feeds_are_split(spark):
 FOLDER_JOBS = [
     jobs.stream_cart_ingest,
     jobs.stream_carts_after_price_delivery,
+    jobs.stream_dedup_carts,
 ]
 
 
