@@ -125,6 +125,7 @@ FOLDER_JOBS = [
     jobs.stream_cart_ingest,
     jobs.stream_carts_after_price_delivery,
     jobs.stream_dedup_carts,
+    jobs.stream_hourly_cart_counts,
 ]
 
 
