@@ -126,6 +126,7 @@ FOLDER_JOBS = [
     jobs.stream_carts_after_price_delivery,
     jobs.stream_dedup_carts,
     jobs.stream_hourly_cart_counts,
+    jobs.stream_lapsed_customers,
 ]
 
 
