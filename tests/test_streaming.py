@@ -127,6 +127,7 @@ FOLDER_JOBS = [
     jobs.stream_dedup_carts,
     jobs.stream_hourly_cart_counts,
     jobs.stream_lapsed_customers,
+    jobs.stream_payload_ingest,
 ]
 
 
