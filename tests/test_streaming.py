@@ -128,6 +128,7 @@ FOLDER_JOBS = [
     jobs.stream_hourly_cart_counts,
     jobs.stream_lapsed_customers,
     jobs.stream_payload_ingest,
+    jobs.stream_quality_monitor,
 ]
 
 
