@@ -129,6 +129,7 @@ FOLDER_JOBS = [
     jobs.stream_lapsed_customers,
     jobs.stream_payload_ingest,
     jobs.stream_quality_monitor,
+    jobs.stream_running_product_units,
 ]
 
 
