@@ -437,3 +437,12 @@ def test_load_summary_and_key_audit_of_a_small_shop(spark):
     assert sorted(map(tuple, quality.audit_keys(products, users, carts).collect())) == [
         ("carts", "id", "3", 2), ("carts", "userid", "8", 2), ("carts", "userid", "9", 1), ("products", "id", "2", 2),
         ("users", "email", "a@x", 2), ("users", "id", "3", 2), ("users", "username", "ann", 2)]
+
+
+def test_long_csv_is_split_into_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "notes")
+    df = spark.createDataFrame([(n, f"first\nsecond {n}") for n in range(10)], "id long, note string").coalesce(1)
+    assert staged.write_csv(df, path, file_rows=3) == 10
+    back = staged.read_csv(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert max(back.groupBy(F.input_file_name()).count().toPandas()["count"]) == 3
