@@ -41,7 +41,7 @@ def unpack(data: bytes, dtype) -> np.ndarray:
     return np.cumsum(steps, dtype=dtype)
 
 
-def store_blocks(documents: DataFrame, job: str, block_bytes: int = BLOCK_BYTES,
+def store_blocks(documents: DataFrame, job: str, block_bytes: int = BLOCK_BYTES, *,
                  index: Callable[[list[bytes]], bytes] | None = None) -> DataFrame:
     """Pack (doc_id, text) into rows (block, payload) of about ``block_bytes`` and store them.
 

@@ -190,7 +190,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 100, anchor: int
     inside a character). Null texts count as empty; a null id comes before all others and stays
     null. Columns other than doc_id and text are ignored.
     """
-    blocks = store_blocks(documents, "exact_dedup", block_bytes, lambda texts: find_stretches(texts, length, anchor))
+    blocks = store_blocks(documents, "exact_dedup", block_bytes,
+                          index=lambda texts: find_stretches(texts, length, anchor))
     shards = shards_of(blocks)
 
     def anchors(block, payload, index):
