@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from cartwright import jobs
-from cartwright.plans import baskets, demand, recommendations, reconcile, sequences, sessions, turnover
+from cartwright.plans import baskets, cube, demand, recommendations, reconcile, sequences, sessions, turnover
 from cartwright.schemas import LANDED_CARTS
 from cartwright.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -164,6 +165,22 @@ def test_recommendations_follow_what_similar_customers_bought(spark):
     assert (hits.first().customers, hits.first().new_items, hits.first().hits) == (4, 4, 4)
 
 
+def test_counts_of_single_cells_add_up_to_distinct_counts(spark):
+    draw = random.Random(5)
+    rows = spark.createDataFrame([(draw.choice("ab") if n % 9 else None, draw.choice([date(2020, 1, 1), date(2020, 2, 1), None]),
+                                   draw.choice(["x", "y", None]), draw.choice([*range(12), None])) for n in range(90)],
+                                 "category string, month date, city string, id long")
+    cells = cube.counted_once(rows, "id").collect()
+    for out in range(8):
+        levels = [name for i, name in enumerate(cube.LEVELS) if not out & 4 >> i]
+        wanted, got = defaultdict(set), Counter()
+        for row in rows.where("id IS NOT NULL").collect():
+            wanted[tuple(row[name] for name in levels)].add(row.id)
+        for cell in cells:
+            got[tuple(cell[name] for name in levels)] += cell[f"_id_{out}"]
+        assert got == {key: len(ids) for key, ids in wanted.items()}
+
+
 def test_demand_is_forecast_from_the_weeks_before(spark):
     start, rows = date(2020, 1, 6), []
     for day in range(84):  # item 1 sells on Mondays, item 2 sold once long ago, item 3 is new
