@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -165,6 +166,20 @@ def test_recommendations_follow_what_similar_customers_bought(spark):
     assert (hits.first().customers, hits.first().new_items, hits.first().hits) == (4, 4, 4)
 
 
+def test_best_new_items_are_found_shelf_by_shelf(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "SHELF", 3)
+    draw = random.Random(3)
+    items = {i: [draw.gauss(0, 1) / (1 + i % 7) for _ in range(3)] for i in range(1, 31)}
+    tastes = {u: [draw.gauss(0, 1) for _ in range(3)] for u in range(1, 21)}
+    had = {u: set(draw.sample(sorted(items), 28 if u == 1 else draw.randint(1, 9))) for u in tastes}
+    factors = [spark.createDataFrame(list(rows.items()), "id int, features array<float>") for rows in (items, tastes)]
+    bought = spark.createDataFrame([(u, i, 1) for u in had for i in had[u]], "userId_no int, productId_no int, carts long")
+    found = recommendations.new_items(SimpleNamespace(itemFactors=factors[0], userFactors=factors[1]), bought, 4).collect()
+    lists = {u: [r.productId_no for r in sorted(found, key=lambda r: r["rank"]) if r.userId_no == u] for u in tastes}
+    score = lambda u, i: sum(a * b for a, b in zip(tastes[u], items[i]))
+    assert lists == {u: sorted(items.keys() - had[u], key=lambda i: -score(u, i))[:4] for u in tastes}
+
+
 def test_counts_of_single_cells_add_up_to_distinct_counts(spark):
     draw = random.Random(5)
     rows = spark.createDataFrame([(draw.choice("ab") if n % 9 else None, draw.choice([date(2020, 1, 1), date(2020, 2, 1), None]),
