@@ -167,18 +167,27 @@ def contains(ranked: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ranked[np.minimum(at, len(ranked) - 1)] == keys
 
 
-def per_block(blocks: DataFrame, work: Callable[..., list[tuple]], schema: str) -> DataFrame:
-    """Apply ``work(block, payload, *further columns) -> rows`` to every block."""
+def per_block(blocks: DataFrame, work: Callable[..., list], schema: str) -> DataFrame:
+    """Apply ``work(block, payload, *further columns)`` to every block; it returns rows or whole record batches.
+
+    A column with lists of structs is passed as one Arrow array for each block.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     target = to_arrow_schema(_parse_datatype_string(schema))
 
+    def value(cell: pa.Scalar):
+        structs = pa.types.is_list(cell.type) and pa.types.is_struct(cell.type.value_type)
+        return cell.values if structs else cell.as_py()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                rows = work(*(column[i].as_py() for column in batch.columns))
-                if rows:
+                rows = work(*(value(column[i]) for column in batch.columns))
+                if rows and isinstance(rows[0], pa.RecordBatch):
+                    yield from rows
+                elif rows:
                     columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), target)]
                     yield pa.record_batch(columns, schema=target)
 

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from cartwright.llm import suffix_array
-from cartwright.llm.blocks import unpack
+from cartwright.llm.blocks import shard_cuts, unpack
 from cartwright.llm.exact_dedup import (PART, QUEUED, anchor_counts, find_stretches, remove_repeated_strings,
                                         sorting_parts, stretches, string_packets)
 from cartwright.llm.simhash import links, near_duplicate_groups, posting_positions, shared_bytes
@@ -89,6 +89,14 @@ def test_strings_of_one_anchor_spread_over_shards():
     assert len(part) > 50 and len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
 
 
+def test_anchors_spread_evenly_over_shards():
+    rng = np.random.default_rng(3)
+    texts = [bytes(rng.integers(97, 123, 5000, np.uint8)) for _ in range(20)]
+    anchors, _ = anchor_counts(stretches(texts, find_stretches(texts, 100, 32), 100, 32))
+    sizes = np.diff(np.r_[0, shard_cuts(anchors, 8), len(anchors)])
+    assert len(anchors) > 2000 and max(sizes) < 1.3 * np.mean(sizes)
+
+
 def test_sorting_parts_are_bounded_and_keep_anchors_whole():
     anchors, sizes = np.array([5, 1, 5, 2, 3, 1, 4] * 20), np.full(140, 10)
     parts = sorting_parts(np.arange(140), anchors, sizes, 300)
