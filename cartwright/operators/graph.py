@@ -9,6 +9,7 @@ shared folder, so the lineage stays one round deep and a lost executor redoes on
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,11 +97,14 @@ def influence(nodes: DataFrame, links: DataFrame, follow: float = 0.85, precisio
     ``links`` has src, dst and weight, in both directions. A node passes the share ``follow`` of its influence
     on to its neighbours in proportion to the weights; what is left, and all of nodes without links, goes to
     every node alike. Passes go on until none of them changes a node by more than ``precision`` of its
-    influence; every ``steps`` passes the ranks are written, so a lost executor redoes only these.
+    influence, which is looked at every ``steps`` passes. The ranks are written after each pass, which reads them
+    three times. The links stay in place by src, so that a pass moves only the ranks.
     """
     total = nodes.count()
     sums = links.groupBy("src").agg(F.sum("weight").alias("_sum"))
-    shares = cut_lineage(links.join(sums, "src").select("src", "dst", (F.col("weight") / F.col("_sum")).alias("share")))
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = links.join(sums, "src").select("src", "dst", (F.col("weight") / F.col("_sum")).alias("share")).repartition(
+        width, "src").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = cut_lineage(nodes.join(sums.select(F.col("src").alias("node"), F.lit(True).alias("_linked")), "node", "left")
                         .select("node", F.coalesce("_linked", F.lit(False)).alias("linked"),
                                 F.lit(1.0 / max(total, 1)).alias("influence")))
@@ -111,11 +115,10 @@ def influence(nodes: DataFrame, links: DataFrame, follow: float = 0.85, precisio
             kept = ranks.where("linked").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).scalar()
             got = shares.join(ranks, shares["src"] == ranks["node"]).groupBy("dst").agg(
                 F.sum(F.col("influence") * F.col("share")).alias("_got"))
-            ranks = before.join(got, before["node"] == got["dst"], "left").select(
+            latest = cut_lineage(before.join(got, before["node"] == got["dst"], "left").select(
                 "node", "linked", "_before", ((1 - follow * kept) / total + follow * F.coalesce("_got", F.lit(0.0)))
-                .alias("influence"))
-            latest, ranks = ranks, ranks.drop("_before")
-        latest = cut_lineage(latest)
+                .alias("influence")))
+            ranks = latest.drop("_before")
         change = latest.agg(F.max(F.abs(F.col("influence") / F.col("_before") - 1))).first()[0]
-        ranks = latest.drop("_before")
+    shares.unpersist()
     return ranks.select("node", "influence")

@@ -1,4 +1,4 @@
-"""Connected components against a direct search."""
+"""Connected components against a direct search, and the passes of influence."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from cartwright.operators import graph
 from cartwright.operators.graph import connected_components
+from cartwright.session import cut_lineage
 
 
 def least_reachable(nodes, edges):
@@ -41,3 +43,17 @@ def test_components_without_edges(spark):
     nodes = spark.createDataFrame([(3,), (1,)], "node long")
     got = connected_components(nodes, spark.createDataFrame([], "src long, dst long"))
     assert sorted(map(tuple, got.collect())) == [(1, 1), (3, 3)]
+
+
+def test_influence_reads_the_links_once_per_pass(spark, monkeypatch):
+    joins = []
+
+    def counted(df):
+        joins.append(df._jdf.queryExecution().analyzed().toString().count("Join "))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    ring = [(n, (n + step) % 9, 1 + n % 2) for n in range(9) for step in (1, 8)]
+    found = graph.influence(spark.range(10).toDF("node"), spark.createDataFrame(ring, "src long, dst long, weight long"))
+    assert abs(sum(r.influence for r in found.collect()) - 1) < 1e-9
+    assert max(joins) <= 3
