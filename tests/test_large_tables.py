@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from cartwright.session import scoped_conf
+from cartwright.sources.staged import read_raw_csv, write_csv
 from cartwright.sources.tables import distinct_rows, join_spread, store_distinct
 
 SHUFFLED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -30,3 +33,9 @@ def test_stored_distinct_rows_are_not_compared_again(spark, scratch_dir):
     assert stored.count() == 2
     assert "Exchange" not in plan(distinct_rows(stored))
     assert distinct_rows(stored.select("id")).count() == 1
+
+
+def test_csv_files_are_compressed(spark, scratch_dir):
+    df = spark.range(20_000).select(F.lit("the same words in each row").alias("text"))
+    assert write_csv(df, f"{scratch_dir}/t") == read_raw_csv(spark, f"{scratch_dir}/t").count() == 20_000
+    assert sum(p.stat().st_size for p in Path(scratch_dir, "t").iterdir()) < 50_000
