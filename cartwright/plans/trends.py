@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import UNITS, cart_day, cart_time, to_units
 from cartwright.plans.sales import price_groups
 from cartwright.session import cut_lineage
-from cartwright.sources.tables import cart_rows, catalog
+from cartwright.sources.tables import cart_rows, catalog, join_spread
 
 
 def monthly_units(carts: DataFrame) -> DataFrame:
@@ -69,15 +69,16 @@ def customer_first_cart_value(carts: DataFrame, products: DataFrame) -> DataFram
     Of the versions of a cart only the last landed counts, so a re-sent cart is no later cart. Versions
     that tie in everything but their lines count with the greatest value.
     """
-    order = ["fetched_at", "__v", "userId", "_time"]
-    versions = carts.withColumn("_time", cart_time(F.col("date"))).groupBy("id", *order).agg(
-        F.collect_set("products").alias("_lists"))
-    latest = versions.groupBy("id").agg(F.max(F.struct(*order, "_lists")).alias("_cart")).select(
-        "id", "_cart.userId", "_cart._time", "_cart._lists").where("userId IS NOT NULL AND _time IS NOT NULL")
-    lines = latest.select("id", "userId", "_time", F.posexplode_outer("_lists").alias("_list", "_lines")).select(
-        "id", "userId", "_time", "_list", F.explode_outer("_lines").alias("_line")).select(
+    order = [F.desc_nulls_last(c) for c in ("fetched_at", "__v", "userId", "_time")]
+    versions = Window.partitionBy("id")
+    # Versions that tie are told apart by a number; both windows use one sort.
+    latest = carts.select("id", "fetched_at", "__v", "userId", cart_time(F.col("date")).alias("_time"), "products").withColumn(
+        "_list", F.row_number().over(versions.orderBy(*order, F.xxhash64("products")))).withColumn(
+        "_rank", F.rank().over(versions.orderBy(*order))).where("_rank = 1 AND userId IS NOT NULL AND _time IS NOT NULL")
+    lines = latest.select(
+        "id", "userId", "_time", "_list", F.explode_outer("products").alias("_line")).select(
         "id", "userId", "_time", "_list", "_line.productId", "_line.quantity")
-    per_list = lines.join(price_groups(products), "productId", "left").groupBy("userId", "_time", "id", "_list").agg(
+    per_list = join_spread(lines, price_groups(products), "productId", "left").groupBy("userId", "_time", "id", "_list").agg(
         F.sum(F.col("quantity") * F.col("_price_units") * F.col("_rows")).alias("_value"))
     per_cart = per_list.groupBy("userId", "_time", "id").agg(F.coalesce(F.max("_value"), F.lit(0)).alias("_value"))
     found = per_cart.groupBy("userId").agg(
