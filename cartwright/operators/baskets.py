@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.sources.tables import join_spread
+
 
 def basket_sets(pairs: DataFrame, basket: str, item: str) -> DataFrame:
     """(basket, item) rows -> one row per basket with its sorted, distinct ``items`` array.
@@ -39,7 +41,7 @@ def pair_affinity(pairs: DataFrame, basket: str, item: str, min_count: int) -> D
         F.count(F.lit(1)).alias("baskets"))
     frequent = counts.where(F.col("baskets") >= min_count)
     frequent_items = frequent.select(F.col("item").alias(item))
-    pruned = pairs.join(frequent_items, item, "left_semi")
+    pruned = join_spread(pairs, frequent_items, item, "left_semi")
     pair_counts = weighted_pair_counts(basket_sets(pruned, basket, item).where(F.size("items") >= 2))
     kept = pair_counts.where(F.col("pair_count") >= min_count)
     ca = frequent.select(F.col("item").alias("a"), F.col("baskets").alias("count_a"))

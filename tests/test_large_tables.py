@@ -6,9 +6,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from cartwright import jobs
 from cartwright.session import scoped_conf
 from cartwright.sources.staged import read_raw_csv, write_csv
 from cartwright.sources.tables import distinct_rows, join_spread, store_distinct
+from tests.conftest import sf_dir
 
 SHUFFLED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -26,6 +28,12 @@ def test_rows_of_one_key_go_to_many_tasks(spark):
         assert joined.groupBy("name").count().orderBy("name").collect() == [(None, 2), ("a", 1000), ("b", 1000)]
 
 
+def test_reports_spread_frequent_items(spark):
+    with scoped_conf(spark, SHUFFLED):
+        for report in (jobs.cart_revenue, jobs.product_pair_affinity, jobs.customer_first_cart_value):
+            assert "_way" in plan(report(spark, sf_dir("sf0.001"))), report.__name__
+
+
 def test_stored_distinct_rows_are_not_compared_again(spark, scratch_dir):
     rows = spark.createDataFrame([(1, None), (1, None), (1, "a")], "id int, name string")
     store_distinct(rows, f"{scratch_dir}/t")
