@@ -22,8 +22,10 @@ def shopping_sessions(carts: DataFrame, gap: str = "INTERVAL '24' HOUR") -> Data
     begins = F.col("_first") > F.lag("_last").over(order) + F.expr(gap)
     started = days.withColumn("_begin", F.when(F.coalesce(begins, F.lit(True)), F.col("_first"))).withColumn(
         "session_start", F.last("_begin", ignorenulls=True).over(order))
-    lines = rows.select("userId", "_day", "id", F.explode_outer("products.productId").alias("_item"))
-    counts = lines.join(started.select("userId", "_day", "session_start"), ["userId", "_day"]).groupBy(
+    # Carts find their session whole; only then are they opened into lines.
+    bought = rows.select("userId", "_day", "id", F.col("products.productId").alias("_items")).join(
+        started.select("userId", "_day", "session_start"), ["userId", "_day"])
+    counts = bought.select("userId", "session_start", "id", F.explode_outer("_items").alias("_item")).groupBy(
         "userId", "session_start").agg(F.count_distinct("id").alias("carts"), F.count_distinct("_item").alias("items"))
     ends = started.groupBy("userId", "session_start").agg(F.max("_last").alias("session_end"))
     return ends.join(counts, ["userId", "session_start"]).select(
